@@ -20,6 +20,7 @@ from plcgrid.functions.columns import (
     DEFAULT_STEP_SECONDS,
     KEY,
     epoch_seconds,
+    floor_time,
     format_time,
     int_mean,
     round_half_up,
@@ -203,5 +204,10 @@ def resample_buckets(
 
 
 def resample_series(kept: DataFrame, step_seconds: int = DEFAULT_STEP_SECONDS) -> DataFrame:
-    """Regular series from kept readings (see :func:`plcgrid.operators.readings.kept_readings`)."""
-    return resample_buckets(bucket_int_mean(kept), step_seconds)
+    """Regular series from kept readings (see :func:`plcgrid.operators.readings.kept_readings`).
+
+    Buckets are taken from ``reading_date`` at ``step_seconds``, whatever
+    step the input's ``round_ts`` was made with.
+    """
+    rebucketed = kept.withColumn("round_ts", floor_time("reading_date", step_seconds))
+    return resample_buckets(bucket_int_mean(rebucketed), step_seconds)
