@@ -82,6 +82,19 @@ def split_tag_columns(c: str | Column, fields: tuple[str, ...] = KEY) -> list[Co
     return [F.get(parts, i).alias(name) for i, name in enumerate(fields)]
 
 
+def with_tag_parts(df, col: str = "name", fields: tuple[str, ...] = KEY, keep: tuple[str, ...] | None = None):
+    """``df`` with the tag parts of ``col`` as ``fields`` (after ``keep``, default all columns).
+
+    The token array is projected once as its own column and the parts are
+    read from it in a second projection, so the split runs once per row even
+    where Spark would otherwise inline it into every part (as it does in an
+    aggregate's result expressions).
+    """
+    keep = tuple(df.columns) if keep is None else keep
+    with_array = df.select(*keep, tag_parts(col).alias("_tag_parts"))
+    return with_array.select(*keep, *[F.get(F.col("_tag_parts"), i).alias(f) for i, f in enumerate(fields)])
+
+
 def is_input_type(c: str | Column, types: tuple[str, ...] = INPUT_TYPES) -> Column:
     """True when the reading type is one of ``types`` (exact text), false for null."""
     return F.coalesce(col_of(c).isin(*types), F.lit(False))

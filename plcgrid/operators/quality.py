@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plcgrid.functions.columns import INPUT_TYPES, KEY, is_input_type, split_tag_columns
-from plcgrid.operators.readings import (
-    filter_numeric,
-    filter_reading_types,
-    parse_readings,
-    rejection_reason,
-    truncate_value,
+from plcgrid.functions.columns import (
+    INPUT_TYPES,
+    KEY,
+    is_input_type,
+    is_numeric_text,
+    split_tag_columns,
+    truncate_to_int,
+    with_tag_parts,
 )
-from plcgrid.operators.resample import bucket_int_mean
+from plcgrid.operators.readings import rejection_reason
 
 
 def reading_quarantine(raw: DataFrame) -> DataFrame:
@@ -46,9 +47,7 @@ def rejection_counts(raw: DataFrame, types: tuple[str, ...] = INPUT_TYPES) -> Da
     invalid = F.col("reason").isNotNull()
     typed = ~invalid & F.col("reading_type").isin(*types)
     wrong_type = ~invalid & ~F.coalesce(F.col("reading_type").isin(*types), F.lit(False))
-    numeric = F.coalesce(F.col("value").rlike(r"\A[-+]?[0-9]+(?:\.[0-9]+)?\z"), F.lit(False))
-    from plcgrid.functions.columns import truncate_to_int
-
+    numeric = is_numeric_text("value")
     kept = typed & numeric
     counts = tagged.agg(
         F.count_if(invalid).alias("invalid"),
@@ -61,25 +60,25 @@ def rejection_counts(raw: DataFrame, types: tuple[str, ...] = INPUT_TYPES) -> Da
     return counts.selectExpr(f"stack({len(REJECTION_STAGES)}, {stack}) AS (stage, rows)")
 
 
-def kept_with_names(raw: DataFrame, on_invalid: str = "drop", types: tuple[str, ...] = INPUT_TYPES) -> DataFrame:
-    """Kept readings with the original tag text in ``name``."""
-    parsed = parse_readings(raw, on_invalid, keep_name=True)
-    return truncate_value(filter_numeric(filter_reading_types(parsed, types)))
-
+def empty_mean_buckets(tag_sums: DataFrame) -> DataFrame:
+    """Series buckets whose readings all overflowed (mean 0, still a bucket).
 
-def empty_mean_buckets(kept: DataFrame) -> DataFrame:
-    """Series buckets whose readings all overflowed (mean 0, still a bucket)."""
+    Input: per-tag bucket sums (:func:`plcgrid.operators.readings.tag_bucket_sums`).
+    """
     return (
-        kept.groupBy(*KEY, "round_ts")
-        .agg(F.count("value_int").alias("_values"), F.count(F.lit(1)).alias("readings"))
+        tag_sums.groupBy(*KEY, "round_ts")
+        .agg(F.sum("value_count").alias("_values"), F.sum("rows").alias("readings"))
         .where(F.col("_values") == 0)
         .drop("_values")
     )
 
 
-def merged_tag_series(kept_named: DataFrame) -> DataFrame:
-    """Series fed by two or more distinct tag texts, with the sorted tag list."""
-    tags = kept_named.select(*KEY, "name").distinct()
+def merged_tag_series(tag_sums: DataFrame) -> DataFrame:
+    """Series fed by two or more distinct tag texts, with the sorted tag list.
+
+    Input: per-tag bucket sums, so each tag text is one row per bucket.
+    """
+    tags = tag_sums.select(*KEY, "name").distinct()
     return (
         tags.groupBy(*KEY)
         .agg(F.count(F.lit(1)).alias("tag_count"), F.sort_array(F.collect_list("name")).alias("tags"))
@@ -120,8 +119,7 @@ def tag_dictionary(raw: DataFrame, types: tuple[str, ...] = INPUT_TYPES) -> Data
     distinct tag rather than once per reading.
     """
     counted = raw.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("readings"))
-    parts = split_tag_columns("name", KEY)
-    with_parts = counted.select("name", "readings", *parts)
+    with_parts = with_tag_parts(counted)
     return with_parts.select(
         "name",
         is_input_type("reading_type", types).alias("input_type"),
@@ -164,10 +162,3 @@ def metadata_duplicate_types(metadata: DataFrame) -> DataFrame:
         )
         .where(F.col("rows") >= 2)
     )
-
-
-def series_buckets(raw: DataFrame, on_invalid: str = "drop", step_seconds: int = 5) -> DataFrame:
-    """Bucket means of every series, from raw readings."""
-    from plcgrid.operators.readings import kept_readings
-
-    return bucket_int_mean(kept_readings(raw, on_invalid, step_seconds))

@@ -27,6 +27,7 @@ from plcgrid.functions.columns import (
     parse_reading_time,
     split_tag_columns,
     truncate_to_int,
+    with_tag_parts,
 )
 
 # Declared schema of raw readings.
@@ -217,6 +218,38 @@ def project_series(df: DataFrame) -> DataFrame:
     return df.select(*KEY, "reading_date", "value")
 
 
+def tag_bucket_sums(
+    raw: DataFrame,
+    on_invalid: str = "error",
+    step_seconds: int = DEFAULT_STEP_SECONDS,
+    types: tuple[str, ...] = INPUT_TYPES,
+) -> DataFrame:
+    """Per tag text and bucket: sum and count of the truncated values, and rows.
+
+    The first aggregation groups on the raw tag text, so it runs (map-side
+    first) before any tag is split; the split and the type rule then run on
+    one row per tag and bucket instead of one per reading. Tags that differ
+    only past the fifth token or in delimiters are merged into one series by
+    :func:`plcgrid.operators.resample.series_bucket_means`.
+
+    Columns: KEY, ``name``, ``round_ts``, ``value_sum`` (bigint), ``value_count``
+    (non-null values) and ``rows`` (readings, overflowed ones included).
+    """
+    valid = validate_readings(raw, on_invalid)
+    numeric = valid.where(is_numeric_text("value")).select(
+        "name",
+        floor_time("reading_date", step_seconds).alias("round_ts"),
+        truncate_to_int("value").alias("value_int"),
+    )
+    per_tag = numeric.groupBy("name", "round_ts").agg(
+        F.sum(F.col("value_int").cast("long")).alias("value_sum"),
+        F.count("value_int").alias("value_count"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    tagged = with_tag_parts(per_tag).select(*KEY, "name", "round_ts", "value_sum", "value_count", "rows")
+    return filter_reading_types(tagged, types)
+
+
 def kept_readings(
     raw: DataFrame,
     on_invalid: str = "error",

@@ -10,18 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plcgrid.functions.columns import DEFAULT_STEP_SECONDS, KEY, epoch_seconds, floor_time, format_time, int_mean
+from plcgrid.functions.columns import DEFAULT_STEP_SECONDS, KEY, epoch_seconds, format_time
 
 
-def series_catalog(kept_named: DataFrame) -> DataFrame:
+def series_catalog(tag_sums: DataFrame) -> DataFrame:
     """Per series: readings, distinct tags, buckets, first and last bucket.
 
-    Readings are first counted per (series, bucket, tag), which collapses a
-    hot tag map-side; the distinct counts then run on those rows.
+    Input: per-tag bucket sums (one row per tag text and bucket), so the
+    distinct counts run on aggregated rows, never on raw readings.
     """
-    per_bucket_tag = kept_named.groupBy(*KEY, "round_ts", "name").agg(F.count(F.lit(1)).alias("_n"))
-    return per_bucket_tag.groupBy(*KEY).agg(
-        F.sum("_n").alias("readings"),
+    return tag_sums.groupBy(*KEY).agg(
+        F.sum("rows").alias("readings"),
         F.count_distinct("name").alias("tags"),
         F.count_distinct("round_ts").alias("buckets"),
         F.min("round_ts").alias("first_bucket"),
@@ -103,12 +102,17 @@ def latest_value_per_series(buckets: DataFrame) -> DataFrame:
     )
 
 
-def hourly_bucket_means(kept: DataFrame, hour_seconds: int = 3600) -> DataFrame:
-    """Integer mean per series and clock hour, with the hour's row count."""
-    return (
-        kept.withColumn("hour_ts", floor_time("reading_date", hour_seconds))
-        .groupBy(*KEY, "hour_ts")
-        .agg(int_mean("value_int").alias("avg_value"), F.count(F.lit(1)).alias("readings"))
+def hourly_bucket_means(hourly_tag_sums: DataFrame) -> DataFrame:
+    """Integer mean per series and clock hour, with the hour's row count.
+
+    Input: per-tag sums bucketed at one hour
+    (``tag_bucket_sums(raw, step_seconds=3600)``).
+    """
+    total = F.sum("value_sum")
+    n = F.sum("value_count")
+    mean = F.when(n == 0, F.lit(0)).otherwise(F.call_function("div", total, n)).cast("int")
+    return hourly_tag_sums.groupBy(*KEY, F.col("round_ts").alias("hour_ts")).agg(
+        mean.alias("avg_value"), F.sum("rows").alias("readings")
     )
 
 
@@ -131,13 +135,13 @@ def controller_activity(kept: DataFrame) -> DataFrame:
     )
 
 
-def busiest_series(kept: DataFrame, k: int = 10) -> DataFrame:
+def busiest_series(tag_sums: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` series with the most kept readings, ranked 1..k.
 
     Ties go to the smaller KEY (nulls first). ``orderBy().limit(k)`` plans a
     per-partition top-k, so only ``k`` rows per partition reach the final task.
     """
-    counts = kept.groupBy(*KEY).agg(F.count(F.lit(1)).alias("readings"))
+    counts = tag_sums.groupBy(*KEY).agg(F.sum("rows").alias("readings"))
     order = [F.col("readings").desc()] + [F.col(c).asc_nulls_first() for c in KEY]
     top = counts.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")

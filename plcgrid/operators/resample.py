@@ -7,8 +7,9 @@ Plan shape of :func:`resample_series` (two shuffles, no Python):
    before the first shuffle.
 2. One ``Window`` partitioned by KEY over bucket rows: only bucket-level rows
    (at most one per series and step) are shuffled and sorted.
-3. ``explode`` of the ticks between consecutive buckets, in two levels, so a
-   gap of any length streams out of a bounded array per row.
+3. ``explode`` of the ticks between consecutive buckets, in chunks that are
+   spread over tasks first, so a gap of any length streams out of bounded
+   arrays without a straggler task.
 """
 
 from __future__ import annotations
@@ -46,6 +47,22 @@ def bucket_int_mean(
     return kept.groupBy(*keys, ts).agg(int_mean(value).alias(out))
 
 
+def series_bucket_means(
+    tag_sums: DataFrame, keys: tuple[str, ...] = KEY, ts: str = "round_ts", out: str = "avg_value"
+) -> DataFrame:
+    """Integer bucket means of each series from per-tag partial sums
+    (:func:`plcgrid.operators.readings.tag_bucket_sums`).
+
+    The rows are hash-partitioned on the series key once; that partitioning
+    satisfies both this aggregation and the series window that follows, so
+    the merge of tags into series adds no exchange of its own.
+    """
+    total = F.sum("value_sum")
+    n = F.sum("value_count")
+    mean = F.when(n == 0, F.lit(0)).otherwise(F.call_function("div", total, n)).cast("int")
+    return tag_sums.repartition(*keys).groupBy(*keys, ts).agg(mean.alias(out))
+
+
 def bucket_values(
     kept: DataFrame,
     keys: tuple[str, ...] = KEY,
@@ -124,19 +141,18 @@ def series_segments(
 def expand_segments(
     segments: DataFrame, step_seconds: int = DEFAULT_STEP_SECONDS, spread: bool = True
 ) -> DataFrame:
-    """Explode each segment into its ticks ``i = 1..n``.
+    """Explode each segment into its ticks ``i = 1..n`` (adds column ``i``).
 
-    Adds ``i`` and replaces nothing; ticks are generated in chunks of
-    :data:`TICK_CHUNK` so no single array grows with the gap length. With
-    ``spread`` the chunk rows are hash-partitioned before the inner explode.
+    Ticks are generated in chunks of :data:`TICK_CHUNK`, so no array grows
+    with the gap length. With ``spread`` the chunk rows (about one per
+    bucket) are hash-partitioned on their position before the inner explode,
+    so the chunks of a gap of years are generated by many tasks instead of
+    one straggler; the exchange moves bucket-level rows, never ticks.
     """
     chunk = F.lit(TICK_CHUNK).cast("long")
     last_chunk = F.call_function("div", F.col("n") - 1, chunk)
     chunked = segments.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
     if spread:
-        # Chunk rows are few (about one per bucket); hashing them on the tick
-        # position spreads the chunks of one long gap over many tasks, so a
-        # years-long gap does not become a single straggler task.
         chunked = chunked.repartition(F.col("t1"), F.col("_chunk"))
     lo = F.col("_chunk") * chunk + 1
     hi = F.least((F.col("_chunk") + 1) * chunk, F.col("n"))

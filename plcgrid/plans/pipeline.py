@@ -20,16 +20,31 @@ from plcgrid.operators.readings import (
     METADATA_DDL,
     READINGS_DDL,
     conform_schema,
-    kept_readings,
+    tag_bucket_sums,
 )
 from plcgrid.operators.resample import (
-    bucket_int_mean,
     expand_segments,
     grid_rows,
+    resample_buckets,
+    series_bucket_means,
     series_segments,
 )
 
 
+def series_buckets(
+    raw: DataFrame,
+    on_invalid: str = "drop",
+    step_seconds: int = DEFAULT_STEP_SECONDS,
+    types: tuple[str, ...] = INPUT_TYPES,
+) -> DataFrame:
+    """Integer mean of every input series per bucket, from raw readings.
+
+    Aggregates per tag text first (map-side), splits tags on the aggregated
+    rows, then merges tags into series.
+    """
+    return series_bucket_means(tag_bucket_sums(raw, on_invalid, step_seconds, types))
+
+
 def resample_readings(
     raw: DataFrame,
     on_invalid: str = "drop",
@@ -37,10 +52,8 @@ def resample_readings(
     types: tuple[str, ...] = INPUT_TYPES,
 ) -> DataFrame:
     """Raw readings to regular series (KEY, ``reading_date``, ``value``), no machine join."""
-    from plcgrid.operators.resample import resample_series
-
     raw = conform_schema(raw, READINGS_DDL)
-    return resample_series(kept_readings(raw, on_invalid, step_seconds, types), step_seconds)
+    return resample_buckets(series_buckets(raw, on_invalid, step_seconds, types), step_seconds)
 
 
 def sensor_pipeline(
@@ -61,7 +74,7 @@ def sensor_pipeline(
     raw = conform_schema(raw, READINGS_DDL)
     metadata = conform_schema(metadata, METADATA_DDL)
     mapping = conform_schema(mapping, MAPPING_DDL)
-    buckets = bucket_int_mean(kept_readings(raw, on_invalid, step_seconds, types))
+    buckets = series_buckets(raw, on_invalid, step_seconds, types)
     segments = series_segments(buckets, step_seconds)
     joined = segments.join(machine_dimension(metadata, mapping), "plc_name", "inner")
     rows = grid_rows(expand_segments(joined, step_seconds), step_seconds, KEY, MACHINE_COLUMNS)

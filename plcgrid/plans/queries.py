@@ -13,26 +13,31 @@ from pyspark.sql import functions as F
 
 from plcgrid.functions.columns import KEY
 from plcgrid.operators import enrich, quality, readings, reports, resample
-from plcgrid.plans.pipeline import resample_readings, sensor_pipeline
+from plcgrid.plans.pipeline import resample_readings, sensor_pipeline, series_buckets
 from plcgrid.session import use_utc
-from plcgrid.sources.csv import read_parquet_table
+from plcgrid.sources.csv import read_parquet_table, spread_thin_scan
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     use_utc(spark)
-    return [read_parquet_table(spark, folder, n) for n in names]
+    tables = [read_parquet_table(spark, folder, n) for n in names]
+    return [spread_thin_scan(t) if n == "readings" else t for n, t in zip(names, tables)]
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return _tables(spark, folder, "readings")[0]
 
 
+def _tag_sums(spark: SparkSession, folder: str, step_seconds: int = 5) -> DataFrame:
+    return readings.tag_bucket_sums(_raw(spark, folder), "drop", step_seconds)
+
+
 def _kept(spark: SparkSession, folder: str, step_seconds: int = 5) -> DataFrame:
     return readings.kept_readings(_raw(spark, folder), "drop", step_seconds)
 
 
 def _buckets(spark: SparkSession, folder: str, step_seconds: int = 5) -> DataFrame:
-    return resample.bucket_int_mean(_kept(spark, folder, step_seconds))
+    return series_buckets(_raw(spark, folder), "drop", step_seconds)
 
 
 def _dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,11 +169,11 @@ def rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def empty_mean_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.empty_mean_buckets(_kept(spark, folder))
+    return quality.empty_mean_buckets(_tag_sums(spark, folder))
 
 
 def merged_tag_series(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.merged_tag_series(quality.kept_with_names(_raw(spark, folder)))
+    return quality.merged_tag_series(_tag_sums(spark, folder))
 
 
 def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +204,7 @@ def unmapped_controllers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.series_catalog(quality.kept_with_names(_raw(spark, folder)))
+    return reports.series_catalog(_tag_sums(spark, folder))
 
 
 def series_extent(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +224,7 @@ def latest_value_per_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_bucket_means(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.hourly_bucket_means(_kept(spark, folder))
+    return reports.hourly_bucket_means(_tag_sums(spark, folder, 3600))
 
 
 def machine_output_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,7 +236,7 @@ def controller_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def busiest_series_top10(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.busiest_series(_kept(spark, folder), 10)
+    return reports.busiest_series(_tag_sums(spark, folder), 10)
 
 
 def scan_repartition(spark: SparkSession, folder: str, partitions: int = 16) -> DataFrame:

@@ -9,6 +9,7 @@ integers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plcgrid.operators.readings import READINGS_DDL
 
@@ -84,6 +85,22 @@ def scan_recursive(
     return read_csv(spark, path, ddl, **opts)
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A few large files (or files with few row groups) give a scan with fewer
+    splits than cores, and the per-row parsing that follows would run on
+    only those few tasks. Such a scan is hash-partitioned on all its columns
+    to the default parallelism (deterministic on retry, no local sort). A
+    large input already has many splits and is returned unchanged, so no
+    shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, F.xxhash64(*df.columns))
+
+
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
