@@ -13,12 +13,20 @@ from pyspark.sql import functions as F
 
 from plcgrid.operators.readings import READINGS_DDL
 
-# Reader settings under which a written readings folder reads back exactly:
-# multi-line quoted fields, and blanks kept as they are.
+# Text that marks a null field on read. Spark's CSV reader turns a field equal
+# to its null text into null, and with the default (empty) null text a quoted
+# empty field would become null too. With this marker an unquoted empty field
+# still reads as null while a quoted empty field stays an empty string; only
+# a field made of exactly one NUL character would also read as null.
+NULL_MARKER = "\u0000"
+
+# Reader settings under which a written folder reads back exactly:
+# multi-line quoted fields, blanks kept, nulls null and empty strings empty.
 ROUND_TRIP_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": NULL_MARKER,
 }
 
 
