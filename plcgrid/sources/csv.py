@@ -9,7 +9,6 @@ integers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plcgrid.operators.readings import READINGS_DDL
 
@@ -98,15 +97,16 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
 
     A few large files (or files with few row groups) give a scan with fewer
     splits than cores, and the per-row parsing that follows would run on
-    only those few tasks. Such a scan is hash-partitioned on all its columns
-    to the default parallelism (deterministic on retry, no local sort). A
-    large input already has many splits and is returned unchanged, so no
-    shuffle is added at scale.
+    only those few tasks. Such a scan is repartitioned round-robin to the
+    default parallelism: it references no column, so column pruning still
+    reaches the scan, and Spark sorts before a round-robin exchange so a
+    retried task gets the same rows. A large input already has many splits
+    and is returned unchanged, so no shuffle is added at scale.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, F.xxhash64(*df.columns))
+    return df.repartition(target)
 
 
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
