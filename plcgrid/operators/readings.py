@@ -232,11 +232,21 @@ def tag_bucket_sums(
     only past the fifth token or in delimiters are merged into one series by
     :func:`plcgrid.operators.resample.series_bucket_means`.
 
+    In ``"drop"`` mode a row whose time does not parse is not filtered before
+    the aggregation (that would parse every time twice); it lands in a group
+    with a null bucket, which the filter after the aggregation removes. That
+    filter refers to an aggregate, so the optimizer keeps it, and the tag
+    split with it, above the aggregation.
+
     Columns: KEY, ``name``, ``round_ts``, ``value_sum`` (bigint), ``value_count``
     (non-null values) and ``rows`` (readings, overflowed ones included).
     """
-    valid = validate_readings(raw, on_invalid)
-    numeric = valid.where(is_numeric_text("value")).select(
+    if on_invalid == "drop":
+        present = F.col("name").isNotNull() & F.col("value").isNotNull() & F.col("time").isNotNull()
+        checked = raw.where(present).select("name", "value", parse_reading_time("time").alias("reading_date"))
+    else:
+        checked = validate_readings(raw, on_invalid)
+    numeric = checked.where(is_numeric_text("value")).select(
         "name",
         floor_time("reading_date", step_seconds).alias("round_ts"),
         truncate_to_int("value").alias("value_int"),
@@ -245,9 +255,11 @@ def tag_bucket_sums(
         F.sum(F.col("value_int").cast("long")).alias("value_sum"),
         F.count("value_int").alias("value_count"),
         F.count(F.lit(1)).alias("rows"),
+        F.count("round_ts").alias("_dated"),
     )
-    tagged = with_tag_parts(per_tag).select(*KEY, "name", "round_ts", "value_sum", "value_count", "rows")
-    return filter_reading_types(tagged, types)
+    tagged = with_tag_parts(per_tag)
+    keep = F.when(F.col("_dated") > 0, F.col("reading_type").isin(*types)).otherwise(F.lit(False))
+    return tagged.where(keep).select(*KEY, "name", "round_ts", "value_sum", "value_count", "rows")
 
 
 def kept_readings(
