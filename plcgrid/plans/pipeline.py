@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from plcgrid.functions.columns import DEFAULT_STEP_SECONDS, INPUT_TYPES, KEY
-from plcgrid.operators.enrich import ENRICHED_COLUMNS, MACHINE_COLUMNS, machine_dimension
+from plcgrid.operators.enrich import ENRICHED_COLUMNS, MACHINE_COLUMNS, broadcast_if_small, machine_dimension
 from plcgrid.operators.readings import (
     MAPPING_DDL,
     METADATA_DDL,
@@ -69,14 +69,16 @@ def sensor_pipeline(
     The machine join runs on segment rows (one per bucket) before the ticks
     are exploded, which gives the same rows as joining every tick but
     shuffles buckets instead of ticks and skips interpolating controllers
-    that no machine maps to.
+    that no machine maps to. A dimension within the broadcast bound is
+    broadcast, so the bucket rows are not shuffled for the join at all.
     """
     raw = conform_schema(raw, READINGS_DDL)
     metadata = conform_schema(metadata, METADATA_DDL)
     mapping = conform_schema(mapping, MAPPING_DDL)
     buckets = series_buckets(raw, on_invalid, step_seconds, types)
     segments = series_segments(buckets, step_seconds)
-    joined = segments.join(machine_dimension(metadata, mapping), "plc_name", "inner")
+    dimension = broadcast_if_small(machine_dimension(metadata, mapping))
+    joined = segments.join(dimension, "plc_name", "inner")
     rows = grid_rows(expand_segments(joined, step_seconds), step_seconds, KEY, MACHINE_COLUMNS)
     return rows.select(*ENRICHED_COLUMNS)
 
