@@ -76,6 +76,17 @@ def tag_parts(c: str | Column) -> Column:
     )
 
 
+def computed_once(c: Column) -> Column:
+    """A generator that yields ``c`` exactly once per row.
+
+    Selected in place of ``c``, it makes Spark evaluate ``c`` once per row: a
+    filter on the result cannot be pushed below the generator, so the
+    optimizer does not copy the expression into that filter and evaluate it a
+    second time there. Only one generator is allowed per ``select``.
+    """
+    return F.explode(F.array(c))
+
+
 def split_tag_columns(c: str | Column, fields: tuple[str, ...] = KEY) -> list[Column]:
     """The first ``len(fields)`` tag tokens as named columns; missing ones are null."""
     parts = tag_parts(c)
@@ -85,13 +96,13 @@ def split_tag_columns(c: str | Column, fields: tuple[str, ...] = KEY) -> list[Co
 def with_tag_parts(df, col: str = "name", fields: tuple[str, ...] = KEY, keep: tuple[str, ...] | None = None):
     """``df`` with the tag parts of ``col`` as ``fields`` (after ``keep``, default all columns).
 
-    The token array is projected once as its own column and the parts are
+    The token array is produced once as its own column and the parts are
     read from it in a second projection, so the split runs once per row even
     where Spark would otherwise inline it into every part (as it does in an
-    aggregate's result expressions).
+    aggregate's result expressions) or repeat it in a filter on a part.
     """
     keep = tuple(df.columns) if keep is None else keep
-    with_array = df.select(*keep, tag_parts(col).alias("_tag_parts"))
+    with_array = df.select(*keep, computed_once(tag_parts(col)).alias("_tag_parts"))
     return with_array.select(*keep, *[F.get(F.col("_tag_parts"), i).alias(f) for i, f in enumerate(fields)])
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from plcgrid.functions.columns import (
     DEFAULT_STEP_SECONDS,
+    computed_once,
     INPUT_TYPES,
     KEY,
     floor_time,
@@ -115,11 +116,11 @@ def validate_readings(raw: DataFrame, on_invalid: str = "error") -> DataFrame:
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}, got {on_invalid!r}")
     if on_invalid == "drop":
+        present = F.col("name").isNotNull() & F.col("value").isNotNull() & F.col("time").isNotNull()
         return (
-            raw.where(F.col("name").isNotNull() & F.col("value").isNotNull() & F.col("time").isNotNull())
-            .withColumn("reading_date", parse_reading_time("time"))
+            raw.where(present)
+            .select("name", "time", "value", computed_once(parse_reading_time("time")).alias("reading_date"))
             .where(F.col("reading_date").isNotNull())
-            .select("name", "time", "value", "reading_date")
         )
     checked = raw.select(
         "name", "time", "value", parse_reading_time("time").alias("_ts")
@@ -156,14 +157,15 @@ def parse_readings(
     when ``keep_name``). No type or value filter is applied here.
     """
     valid = validate_readings(raw, on_invalid)
+    parted = with_tag_parts(valid, "name", KEY, keep=("name", "reading_date", "value"))
     cols = [F.col("name")] if keep_name else []
-    cols += split_tag_columns("name")
     cols += [
+        *KEY,
         F.col("reading_date"),
         floor_time("reading_date", step_seconds).alias("round_ts"),
         F.col("value"),
     ]
-    return valid.select(*cols)
+    return parted.select(*cols)
 
 
 def parse_time(raw: DataFrame, col: str = "time", out: str = "reading_date") -> DataFrame:
