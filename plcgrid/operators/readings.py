@@ -43,9 +43,6 @@ METADATA_DDL = (
 # Declared schema of the controller mapping.
 MAPPING_DDL = "machine_type STRING, plc_name STRING"
 
-# Rejection reasons, in the order they are checked.
-REJECT_REASONS = ("null_name", "null_time", "bad_time", "null_value")
-
 ON_INVALID = ("error", "drop")
 
 
@@ -95,19 +92,6 @@ def rejection_reason(
     )
 
 
-def with_rejection_reason(raw: DataFrame, reason_col: str = "reason") -> DataFrame:
-    """Add the first rejection reason (null for valid rows) to raw readings."""
-    return raw.withColumn(reason_col, rejection_reason())
-
-
-def quarantine_readings(raw: DataFrame) -> DataFrame:
-    """Every raw row the strict job would reject, with its first reason."""
-    return (
-        raw.select("name", "time", "value", rejection_reason().alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
-
-
 def validate_readings(raw: DataFrame, on_invalid: str = "error") -> DataFrame:
     """Raw readings plus ``reading_date``, with invalid rows dropped or made fatal.
 

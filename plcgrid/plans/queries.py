@@ -9,9 +9,7 @@ reading times carry no zone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from plcgrid.functions.columns import KEY
 from plcgrid.operators import enrich, quality, readings, reports, resample
 from plcgrid.plans.pipeline import resample_readings, sensor_pipeline, series_buckets
 from plcgrid.session import use_utc
@@ -245,5 +243,3 @@ def scan_repartition(spark: SparkSession, folder: str, partitions: int = 16) ->
 
     return spread(_raw(spark, folder), partitions)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "KEY"}]
