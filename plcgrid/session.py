@@ -27,7 +27,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a session without a context (Spark Connect): use a fresh local folder
+        return tempfile.mkdtemp(prefix="plcgrid-")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

@@ -103,8 +103,12 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
     retried task gets the same rows. A large input already has many splits
     and is returned unchanged, so no shuffle is added at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access (Spark Connect): leave the scan as it is
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)
 
