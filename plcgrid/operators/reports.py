@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plcgrid.functions.columns import DEFAULT_STEP_SECONDS, KEY, epoch_seconds, format_time
+from plcgrid.functions.columns import (
+    DEFAULT_STEP_SECONDS,
+    INPUT_TYPES,
+    KEY,
+    epoch_seconds,
+    format_time,
+    is_numeric_text,
+    with_tag_parts,
+)
 
 
 def series_catalog(tag_sums: DataFrame) -> DataFrame:
@@ -116,17 +124,24 @@ def hourly_bucket_means(hourly_tag_sums: DataFrame) -> DataFrame:
     )
 
 
-def controller_activity(kept: DataFrame) -> DataFrame:
+def controller_activity(valid: DataFrame, types: tuple[str, ...] = INPUT_TYPES) -> DataFrame:
     """Per controller: kept readings, series, first and last reading time.
 
-    Counted per (controller, series) first, so the distinct series count runs
-    on one row per series.
+    Input: validated readings (``name``, ``value``, ``reading_date``; see
+    :func:`plcgrid.operators.readings.validate_readings`). Numeric readings
+    are counted per tag text first (map-side, so a hot tag collapses before
+    the shuffle); tags are split on those rows, merged into series, and the
+    series are summed per controller.
     """
-    per_series = kept.groupBy(*KEY).agg(
+    per_tag = valid.where(is_numeric_text("value")).groupBy("name").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("reading_date").alias("_first"),
         F.max("reading_date").alias("_last"),
     )
+    tagged = with_tag_parts(per_tag).where(F.col("reading_type").isin(*types))
+    per_series = tagged.groupBy(*KEY).agg(
+        F.sum("_n").alias("_n"), F.min("_first").alias("_first"), F.max("_last").alias("_last")
+    )
     return per_series.groupBy("plc_name").agg(
         F.sum("_n").alias("readings"),
         F.count(F.lit(1)).alias("series"),

@@ -230,7 +230,7 @@ def machine_output_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def controller_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.controller_activity(_kept(spark, folder))
+    return reports.controller_activity(readings.validate_readings(_raw(spark, folder), "drop"))
 
 
 def busiest_series_top10(spark: SparkSession, folder: str) -> DataFrame:
