@@ -110,6 +110,27 @@ def latest_value_per_series(buckets: DataFrame) -> DataFrame:
     )
 
 
+def series_value_range(buckets: DataFrame) -> DataFrame:
+    """Per series: lowest and highest bucket mean, the earliest bucket holding each,
+    and the number of buckets; a range check for every sensor.
+
+    One aggregate over bucket rows: the minimum of ``(mean, time)`` is the
+    lowest mean at its earliest bucket, and the minimum of ``(-mean, time)``
+    the highest; both combine map-side.
+    """
+    mean = F.col("avg_value").cast("long")
+    low = F.min(F.struct(mean.alias("v"), F.col("round_ts").alias("t")))
+    high = F.min(F.struct((-mean).alias("v"), F.col("round_ts").alias("t")))
+    return buckets.groupBy(*KEY).agg(low.alias("_lo"), high.alias("_hi"), F.count(F.lit(1)).alias("buckets")).select(
+        *KEY,
+        F.col("_lo.v").cast("int").alias("min_value"),
+        F.col("_lo.t").alias("min_at"),
+        (-F.col("_hi.v")).cast("int").alias("max_value"),
+        F.col("_hi.t").alias("max_at"),
+        "buckets",
+    )
+
+
 def hourly_bucket_means(hourly_tag_sums: DataFrame) -> DataFrame:
     """Integer mean per series and clock hour, with the hour's row count.
 

@@ -300,6 +300,20 @@ FROM buckets GROUP BY ALL
 """
 )
 
+SERIES_VALUE_RANGE_SQL = _with(
+    f"""
+SELECT {_KEY},
+       min(avg_value) AS min_value,
+       min(round_ts) FILTER (WHERE avg_value = lo) AS min_at,
+       max(avg_value) AS max_value,
+       min(round_ts) FILTER (WHERE avg_value = hi) AS max_at,
+       count(*) AS buckets
+FROM (SELECT *, min(avg_value) OVER s AS lo, max(avg_value) OVER s AS hi
+      FROM buckets WINDOW s AS (PARTITION BY {_KEY}))
+GROUP BY ALL
+"""
+)
+
 HOURLY_BUCKET_MEANS_SQL = _with(
     f"""
 SELECT {_KEY}, {_floor('reading_date', 3600)} AS hour_ts,
@@ -415,6 +429,7 @@ STATEMENTS = {
     "gap_report": GAP_REPORT_SQL,
     "longest_gap_per_series": LONGEST_GAP_PER_SERIES_SQL,
     "latest_value_per_series": LATEST_VALUE_PER_SERIES_SQL,
+    "series_value_range": SERIES_VALUE_RANGE_SQL,
     "hourly_bucket_means": HOURLY_BUCKET_MEANS_SQL,
     "machine_output_counts": MACHINE_OUTPUT_COUNTS_SQL,
     "controller_activity": CONTROLLER_ACTIVITY_SQL,

@@ -221,6 +221,11 @@ def latest_value_per_series(spark: SparkSession, folder: str) -> DataFrame:
     return reports.latest_value_per_series(_buckets(spark, folder))
 
 
+def series_value_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest and highest bucket mean of every series, with where each first occurs."""
+    return reports.series_value_range(_buckets(spark, folder))
+
+
 def hourly_bucket_means(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hourly_bucket_means(_tag_sums(spark, folder, 3600))
 

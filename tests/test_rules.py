@@ -241,3 +241,24 @@ def test_conform_schema(spark):
         readings.conform_schema(df.drop("value"), readings.READINGS_DDL)
     with pytest.raises(ValueError):
         readings.conform_schema(df.withColumnRenamed("name", "Name"), readings.READINGS_DDL)
+
+
+def test_series_value_range_takes_earliest_extremes(spark):
+    from plcgrid.operators.reports import series_value_range
+
+    base = dt.datetime(2017, 4, 7, 0, 0, 0)
+    rows = [
+        ("S", "P", "U", "I", "A", base + dt.timedelta(seconds=s), v)
+        for s, v in [(0, 5), (5, 1), (10, 5), (15, 1), (20, -2147483648), (25, 2147483647)]
+    ]
+    buckets = spark.createDataFrame(
+        rows,
+        "site_name STRING, plc_name STRING, sub_system_name STRING, reading_type STRING, "
+        "reading_attribute STRING, round_ts TIMESTAMP, avg_value INT",
+    )
+    got = series_value_range(buckets.where(F.col("avg_value").between(-10, 10))).first()
+    assert (got.min_value, got.min_at, got.max_value, got.max_at, got.buckets) == (
+        1, base + dt.timedelta(seconds=5), 5, base, 4
+    )
+    wide = series_value_range(buckets).first()
+    assert (wide.min_value, wide.max_value) == (-2147483648, 2147483647)
