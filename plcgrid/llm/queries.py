@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plcgrid.llm.contamination import contamination
 from plcgrid.llm.licenses import license_spans
+from plcgrid.llm.mixing import mixture
 from plcgrid.llm.near_duplicates import near_duplicate_groups
 from plcgrid.llm.quality import quality_verdicts
+from plcgrid.llm.sharding import interleaved_shards
 from plcgrid.llm.toxicity import held_out, toxicity_scores, train, training_texts
 from plcgrid.sources.csv import read_parquet_table
 
@@ -44,3 +47,33 @@ def licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
         names("phrases", "notices").alias("labels"),
         F.coalesce(F.array_max(F.concat(F.col("phrases")["cover"], F.col("notices")["cover"])), F.lit(0.0)).alias("score"),
     )
+
+
+def decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document is text of the benchmark."""
+    found = contamination(*[read_parquet_table(spark, sf_dir, name) for name in ("documents", "benchmark")])
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def sharding(spark: SparkSession, sf_dir: str, shards: int = 24) -> DataFrame:
+    """The shard and slot of every document; all shards hold equally many rows, to one."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = read_parquet_table(spark, sf_dir, "documents")
+    slim = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "source")
+    return interleaved_shards(slim, shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source"
+    )
+
+
+def mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document the mixture of sources takes."""
+    docs = read_parquet_table(spark, sf_dir, "documents")
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixture(docs).select("row.doc_id", "size", "source_size", "target", taken)
