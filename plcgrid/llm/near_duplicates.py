@@ -25,7 +25,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plcgrid.llm.components import components
@@ -201,3 +201,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     component = F.when(F.col("digest").isNull(), F.col("doc_id")).when(F.col("doc_id").isNotNull(), F.col("component_id"))
     result = prints.drop("bands").join(grouped, "digest", "left").withColumn("component_id", component)
     return result.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns: the one with the smallest ``doc_id``.
+
+    Of rows that repeat both ``doc_id`` and ``text`` one stays. Rows without
+    ``doc_id`` all stay, and so do all texts of an id that is kept for one.
+    """
+    kept = near_duplicate_groups(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    same = Window.partitionBy("doc_id", "_text").orderBy("_text")
+    found = docs.join(kept, "doc_id", "left_semi").withColumn("_text", F.md5(F.col("text").cast("string")))
+    found = found.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*docs.columns)
+    return found.unionByName(docs.where("doc_id is null"))

@@ -9,11 +9,21 @@ from plcgrid.llm.contamination import contamination
 from plcgrid.llm.licenses import license_spans
 from plcgrid.llm.mixing import mixture
 from plcgrid.llm.near_duplicates import near_duplicate_groups
+from plcgrid.llm.page_text import page_texts
 from plcgrid.llm.quality import quality_verdicts
 from plcgrid.llm.sharding import interleaved_shards
 from plcgrid.llm.toxicity import held_out, toxicity_scores, train, training_texts
+from plcgrid.llm.urls import ALLOW, BLOCK, url_verdicts
 from plcgrid.sources.csv import read_parquet_table
 
+URL_RULES = (
+    ("org", "/", ALLOW),
+    ("example.org", "/es/", BLOCK),
+    ("example.org", "/en/1", BLOCK),
+    ("com", "/fr/", ALLOW),
+    ("com", "/de/", BLOCK),
+)
+
 
 def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of every document, by a model that a fifth of the labels is held out from."""
@@ -77,3 +87,14 @@ def mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_parquet_table(spark, sf_dir, "documents")
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixture(docs).select("row.doc_id", "size", "source_size", "target", taken)
+
+
+def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rule and verdict for the address of every page."""
+    return url_verdicts(read_parquet_table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = page_texts(read_parquet_table(spark, sf_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
