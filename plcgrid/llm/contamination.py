@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plcgrid.llm.storage import saved
+from plcgrid.llm.storage import saved, saved_keys
 
 WINDOW = 13
 
@@ -87,5 +87,6 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that aren't contaminated, with all their columns."""
     hits = benchmark_hits(docs, benchmark)
     counted = docs.select(F.md5(F.col("text").cast("string")).alias("text_md5"), F.size(words("text")).alias("n_words"))
-    bad = saved(counted.join(saved(hits, "hits"), "text_md5").where(MAX_CLEAN_RATIO * F.col("n_hit") >= F.col("n_words")).select("text_md5").distinct(), "contaminated")
+    counted = counted.join(saved_keys(hits, "hits"), "text_md5").where(MAX_CLEAN_RATIO * F.col("n_hit") >= F.col("n_words"))
+    bad = saved_keys(counted.select("text_md5").distinct(), "contaminated")
     return docs.join(bad, F.md5(docs["text"].cast("string")) == bad["text_md5"], "left_anti")

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plcgrid.llm.components import components
-from plcgrid.llm.storage import saved
+from plcgrid.llm.storage import saved, saved_keys
 from plcgrid.llm.words import blocks, cut, mix, windows
 
 SHINGLE_WORDS = 5
@@ -189,7 +189,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     banded = saved(firsts.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket")), "bands")
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("_last"), F.count("node").alias("size"))
     members = saved(banded.join(buckets.where("pivot < _last").drop("_last"), "bucket"), "members")
-    wanted = members.select(F.col("node").alias("doc_id")).distinct()
+    wanted = saved_keys(members.select(F.col("node").alias("doc_id")).distinct(), "wanted")
     sets = saved(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "node long, signature array<int>, shingles array<long>"), "sets")
 
     links = _confirmed(members.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets)
@@ -209,8 +209,12 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Of rows that repeat both ``doc_id`` and ``text`` one stays. Rows without
     ``doc_id`` all stay, and so do all texts of an id that is kept for one.
     """
-    kept = near_duplicate_groups(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    groups = near_duplicate_groups(docs).where("doc_id is not null")
+    ids = saved(groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("kept").alias("rows")), "ids")
+    dropped = saved_keys(ids.where("not kept").select("doc_id"), "dropped")
+    repeated = saved_keys(ids.where("kept and rows > 1").select("doc_id"), "repeated")
+    found = docs.join(dropped, "doc_id", "left_anti")
     same = Window.partitionBy("doc_id", "_text").orderBy("_text")
-    found = docs.join(kept, "doc_id", "left_semi").withColumn("_text", F.md5(F.col("text").cast("string")))
-    found = found.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*docs.columns)
-    return found.unionByName(docs.where("doc_id is null"))
+    several = found.join(repeated, "doc_id", "left_semi").withColumn("_text", F.md5(F.col("text").cast("string")))
+    several = several.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*docs.columns)
+    return found.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(several)
