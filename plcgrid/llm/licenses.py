@@ -188,7 +188,7 @@ def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hits, text = hits[inside], text[inside]
             begins = np.flatnonzero(np.diff(hits, prepend=-9) + 9 * np.diff(text, prepend=-1) > 1)
             matched: dict[int, list] = {}
-            for lo, hi in zip(begins, [*begins[1:], len(hits)], strict=True):
+            for lo, hi in zip(begins, np.append(begins, len(hits))[1:], strict=True):
                 row, first = int(text[lo]), int(hits[lo])
                 some, more = _scan(words.hashes[first : hits[hi - 1] + MIN_RUN].tolist(), first - int(words.first[row]))
                 phrases[block.lo + row] += as_spans(some)

@@ -6,7 +6,9 @@ change the corpus least, measured over its words. They have the form
 exp(multiplier of the source), and the multipliers solve a convex dual, whose
 coordinates Newton's method finds from each source's totals. The rates are
 rounded into whole copies: from the longest documents to the shortest, each
-length makes up for what rounding left over so far.
+length makes up for what rounding left over so far. What is left in the end is
+small unless one document makes up much of its source: as only whole copies are
+taken, up to half its length can remain.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from plcgrid.llm.near_duplicates import near_duplicate_groups
 from plcgrid.llm.page_text import page_texts
 from plcgrid.llm.quality import quality_verdicts
 from plcgrid.llm.sharding import interleaved_shards
-from plcgrid.llm.toxicity import held_out, toxicity_scores, train, training_texts
+from plcgrid.llm.toxicity import held_out, toxicity_scores, train
 from plcgrid.llm.urls import ALLOW, BLOCK, url_verdicts
 from plcgrid.sources.csv import read_parquet_table
 
@@ -28,7 +28,7 @@ URL_RULES = (
 def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of every document, by a model that a fifth of the labels is held out from."""
     docs = read_parquet_table(spark, sf_dir, "documents")
-    model = train(training_texts(docs, read_parquet_table(spark, sf_dir, "labels")))
+    model = train(docs, read_parquet_table(spark, sf_dir, "labels"))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return toxicity_scores(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
 

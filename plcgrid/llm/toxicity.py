@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plcgrid.llm.storage import saved
+from plcgrid.llm.storage import saved, saved_keys
 from plcgrid.llm.words import ALNUM, Block, blocks, cut, mix
 
 BITS = 18
@@ -87,17 +87,26 @@ def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(used), pa.array(weights[used])], ["feature", "weight"])
 
 
-def train(texts: DataFrame) -> Model:
-    """A model from the columns ``text`` and ``label`` (0 or 1; rows with another label are left out).
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is in the fifth that no model learns from, by a checksum of its id."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+
 
-    At most about :data:`MAX_TRAINING_ROWS` rows are used, an even choice by
-    hash that is the same in every run. Without rows the model scores 0.5.
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Model:
+    """A model of the column ``toxic`` (0 or 1) of ``labels``, from the texts of ``docs`` with the same ``doc_id``.
+
+    Documents that are held out aren't used, nor are null ids and labels. An
+    id labelled both ways counts as toxic. Of more than ``max_rows`` labelled
+    ids, about that many are chosen by hash, the same ones in every run.
+    Without any the model scores 0.5.
     """
-    rows = texts.where("label in (0, 1)").select(F.col("text").cast("string").alias("text"), F.col("label").cast("double").alias("label"))
-    rows = rows.withColumn("rank", F.xxhash64("text", "label"))
-    share = min(1.0, MAX_TRAINING_ROWS / max(1, rows.count()))
-    chosen = rows.where(F.pmod("rank", F.lit(1_000_000)) < int(share * 1_000_000))
-    features = saved(chosen.mapInArrow(_feature_rows, "rank long, label double, features array<int>"), "features")
+    known = labels.where("toxic in (0, 1)").where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
+    known = saved(known.where("doc_id is not null"), "labels")
+    share = min(1.0, max_rows / max(1, known.count()))
+    chosen = saved_keys(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)), "chosen")
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
+    rows = texts.select("text", "label", F.xxhash64("text", "label").alias("rank"))
+    features = saved(rows.mapInArrow(_feature_rows, "rank long, label double, features array<int>"), "features")
     weights = features.coalesce(1).sortWithinPartitions("rank").mapInArrow(_trained, "feature long, weight double").collect()
     bias = sum(x.weight for x in weights if x.feature == 1 << BITS)
     kept = sorted((x.feature, x.weight) for x in weights if x.feature < 1 << BITS)
@@ -137,17 +146,3 @@ def without_toxic(docs: DataFrame, model: Model, limit: float = 0.5) -> DataFram
             yield batch.filter(pa.array(scores(model, batch["text"]) < limit))
 
     return docs.mapInArrow(filtered, docs.schema)
-
-
-def held_out(doc_id: Column) -> Column:
-    """Whether a document is in the fifth that no model learns from, by a checksum of its id."""
-    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
-
-
-def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``label`` of the labelled documents that aren't held out.
-
-    An id that is labelled both toxic and not counts as toxic; null ids and labels are left out.
-    """
-    known = labels.where("toxic in (0, 1)").where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once; a longer text makes a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 # Odd 64-bit multipliers of the polynomial hashes and of the final mixing.
 BYTE_BASE = 0x9E3779B97F4A7C15
