@@ -13,7 +13,7 @@ from plcgrid.llm.mixing import mixed
 from plcgrid.llm.near_duplicates import without_near_duplicates
 from plcgrid.llm.sharding import interleaved_shards
 from plcgrid.llm.storage import saved
-from plcgrid.llm.toxicity import train, training_texts, without_toxic
+from plcgrid.llm.toxicity import train, without_toxic
 from plcgrid.sources.csv import read_parquet_table
 
 SHARDS = 24
@@ -21,7 +21,7 @@ SHARDS = 24
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones doesn't find toxic."""
-    return without_toxic(docs, train(training_texts(docs, read_parquet_table(spark, sf_dir, "labels"))))
+    return without_toxic(docs, train(docs, read_parquet_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
