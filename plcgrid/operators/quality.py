@@ -162,3 +162,31 @@ def metadata_duplicate_types(metadata: DataFrame) -> DataFrame:
         )
         .where(F.col("rows") >= 2)
     )
+
+
+# When the plant was running, in UTC, and how far beyond that a clock may be.
+ACTIVE_WINDOW = ("2026-03-14 21:30:00", "2026-03-15 13:30:00")
+CLOCK_MARGIN_SECONDS = 86_400
+
+
+def controller_clock_resets(
+    parsed: DataFrame, window: tuple[str, str] = ACTIVE_WINDOW, margin_seconds: int = CLOCK_MARGIN_SECONDS
+) -> DataFrame:
+    """Controllers and reading types with readings stamped far outside the active ``window``.
+
+    A clock that starts anew after a power loss stamps readings years away,
+    which would be joined to the others by a filled gap of that length. Counts
+    these readings (``resets``) and all (``readings``), with the first and last
+    time among the former. Exactly ``margin_seconds`` away is still inside.
+    """
+    start, end = (F.lit(t).cast("timestamp") for t in window)
+    margin = F.make_dt_interval(secs=F.lit(margin_seconds))
+    off = (F.col("reading_date") < start - margin) | (F.col("reading_date") > end + margin)
+    stamped = F.when(off, F.col("reading_date"))
+    counted = parsed.groupBy("plc_name", "reading_type").agg(
+        F.count(stamped).alias("resets"),
+        F.count(F.lit(1)).alias("readings"),
+        F.min(stamped).alias("first_time"),
+        F.max(stamped).alias("last_time"),
+    )
+    return counted.where("resets > 0")

@@ -129,6 +129,20 @@ def validate_readings(raw: DataFrame, on_invalid: str = "error") -> DataFrame:
     )
 
 
+def fail_on_invalid(result: DataFrame, raw: DataFrame) -> DataFrame:
+    """``result``, whose evaluation fails if ``raw`` has any invalid reading.
+
+    Adds a branch of no rows that checks every reading. Joins and filters of
+    the result itself can't skip it, even where they leave nothing to compute,
+    at the price of a second scan of the readings.
+    """
+    checked = raw.select(F.col("name"), F.col("time"), rejection_reason(parsed_time=parse_reading_time("time")).alias("_reason"))
+    text = lambda c: F.coalesce(F.col(c), F.lit("<null>"))
+    message = F.concat(F.lit("invalid reading ("), F.col("_reason"), F.lit("): name="), text("name"), F.lit(", time="), text("time"))
+    found = checked.where(F.when(F.col("_reason").isNull(), F.lit(False)).otherwise(F.raise_error(message).cast("boolean")))
+    return result.unionByName(found.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in result.schema]))
+
+
 def parse_readings(
     raw: DataFrame,
     on_invalid: str = "error",

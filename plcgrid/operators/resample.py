@@ -139,21 +139,22 @@ def series_segments(
 
 
 def expand_segments(
-    segments: DataFrame, step_seconds: int = DEFAULT_STEP_SECONDS, spread: bool = True
+    segments: DataFrame, step_seconds: int = DEFAULT_STEP_SECONDS, keys: tuple[str, ...] = KEY
 ) -> DataFrame:
     """Explode each segment into its ticks ``i = 1..n`` (adds column ``i``).
 
     Ticks are generated in chunks of :data:`TICK_CHUNK`, so no array grows
-    with the gap length. With ``spread`` the chunk rows (about one per
-    bucket) are hash-partitioned on their position before the inner explode,
-    so the chunks of a gap of years are generated by many tasks instead of
-    one straggler; the exchange moves bucket-level rows, never ticks.
+    with the gap length. The chunk rows (about one per bucket) are first
+    spread by series and position over as many tasks as a shuffle has, so many
+    tasks generate the chunks of a gap of years. The number is explicit, as
+    Spark would else merge these few rows into one task before they grow; the
+    exchange moves bucket-level rows, never ticks.
     """
     chunk = F.lit(TICK_CHUNK).cast("long")
     last_chunk = F.call_function("div", F.col("n") - 1, chunk)
     chunked = segments.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
-    if spread:
-        chunked = chunked.repartition(F.col("t1"), F.col("_chunk"))
+    tasks = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunked = chunked.repartition(tasks, *keys, "t1", "_chunk")
     lo = F.col("_chunk") * chunk + 1
     hi = F.least((F.col("_chunk") + 1) * chunk, F.col("n"))
     return chunked.withColumn("i", F.explode(F.sequence(lo, hi))).drop("_chunk")
@@ -165,10 +166,11 @@ def tick_time(step_seconds: int = DEFAULT_STEP_SECONDS) -> Column:
 
 
 def tick_value() -> Column:
-    """Linear value of tick ``i``: ``v0 + ((v1 - v0) * i) / n`` in double, multiply first."""
+    """Linear value of tick ``i``: ``v0 + ((v1 - v0) * i) / n`` in double, multiply first; the last tick is ``v1`` itself."""
     v0 = F.col("v0").cast("double")
     v1 = F.col("v1").cast("double")
-    return v0 + ((v1 - v0) * F.col("i").cast("double")) / F.col("n").cast("double")
+    between = v0 + ((v1 - v0) * F.col("i").cast("double")) / F.col("n").cast("double")
+    return F.when(F.col("i") == F.col("n"), v1).otherwise(between)
 
 
 def time_grid(
@@ -176,7 +178,7 @@ def time_grid(
 ) -> DataFrame:
     """Every tick of each series from its first to its last bucket, once: KEY, ``tick``."""
     segments = series_segments(buckets, step_seconds, keys)
-    return expand_segments(segments, step_seconds).select(*keys, tick_time(step_seconds).alias("tick"))
+    return expand_segments(segments, step_seconds, keys).select(*keys, tick_time(step_seconds).alias("tick"))
 
 
 def interpolate_linear(
@@ -184,7 +186,7 @@ def interpolate_linear(
 ) -> DataFrame:
     """Every tick with its unrounded linear value: KEY, ``tick``, ``value``."""
     segments = series_segments(buckets, step_seconds, keys)
-    return expand_segments(segments, step_seconds).select(
+    return expand_segments(segments, step_seconds, keys).select(
         *keys, tick_time(step_seconds).alias("tick"), tick_value().alias("value")
     )
 
@@ -216,7 +218,7 @@ def resample_buckets(
 ) -> DataFrame:
     """Regular series from bucket means: KEY, ``reading_date``, ``value``."""
     segments = series_segments(buckets, step_seconds, keys)
-    return grid_rows(expand_segments(segments, step_seconds), step_seconds, keys)
+    return grid_rows(expand_segments(segments, step_seconds, keys), step_seconds, keys)
 
 
 def resample_series(kept: DataFrame, step_seconds: int = DEFAULT_STEP_SECONDS) -> DataFrame:

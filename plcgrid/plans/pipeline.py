@@ -19,7 +19,9 @@ from plcgrid.operators.readings import (
     MAPPING_DDL,
     METADATA_DDL,
     READINGS_DDL,
+    ON_INVALID,
     conform_schema,
+    fail_on_invalid,
     tag_bucket_sums,
 )
 from plcgrid.operators.resample import (
@@ -29,6 +31,7 @@ from plcgrid.operators.resample import (
     series_bucket_means,
     series_segments,
 )
+from plcgrid.session import use_utc
 
 
 def series_buckets(
@@ -53,7 +56,14 @@ def resample_readings(
 ) -> DataFrame:
     """Raw readings to regular series (KEY, ``reading_date``, ``value``), no machine join."""
     raw = conform_schema(raw, READINGS_DDL)
-    return resample_buckets(series_buckets(raw, on_invalid, step_seconds, types), step_seconds)
+    result = resample_buckets(series_buckets(raw, "drop", step_seconds, types), step_seconds)
+    return _checked(result, raw, on_invalid)
+
+
+def _checked(result: DataFrame, raw: DataFrame, on_invalid: str) -> DataFrame:
+    if on_invalid not in ON_INVALID:
+        raise ValueError(f"on_invalid must be one of {ON_INVALID}, got {on_invalid!r}")
+    return fail_on_invalid(result, raw) if on_invalid == "error" else result
 
 
 def sensor_pipeline(
@@ -75,12 +85,12 @@ def sensor_pipeline(
     raw = conform_schema(raw, READINGS_DDL)
     metadata = conform_schema(metadata, METADATA_DDL)
     mapping = conform_schema(mapping, MAPPING_DDL)
-    buckets = series_buckets(raw, on_invalid, step_seconds, types)
+    buckets = series_buckets(raw, "drop", step_seconds, types)
     segments = series_segments(buckets, step_seconds)
     dimension = broadcast_if_small(machine_dimension(metadata, mapping))
     joined = segments.join(dimension, "plc_name", "inner")
     rows = grid_rows(expand_segments(joined, step_seconds), step_seconds, KEY, MACHINE_COLUMNS)
-    return rows.select(*ENRICHED_COLUMNS)
+    return _checked(rows.select(*ENRICHED_COLUMNS), raw, on_invalid)
 
 
 # ---------------------------------------------------------------------------
@@ -163,9 +173,10 @@ def configured_job(
     descriptors to the ``output`` descriptor; returns the output path.
 
     Descriptors are validated (known keys, ``csv`` format) before anything is
-    read. ``overrides`` maps a descriptor name to fields that replace the
+    read, and reading times count as UTC. ``overrides`` maps a descriptor name to fields that replace the
     configured ones.
     """
+    use_utc(spark)
     overrides = overrides or {}
     specs = {k: _descriptor(config, k, overrides.get(k)) for k in JOB_IO}
     raw = read_descriptor(spark, specs["data"])

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from plcgrid.operators import enrich, quality, readings, reports, resample
 from plcgrid.plans.pipeline import resample_readings, sensor_pipeline, series_buckets
 from plcgrid.session import use_utc
-from plcgrid.sources.csv import read_parquet_table, spread_thin_scan
+from plcgrid.sources.csv import read_parquet_table
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     use_utc(spark)
-    tables = [read_parquet_table(spark, folder, n) for n in names]
-    return [spread_thin_scan(t) if n == "readings" else t for n, t in zip(names, tables)]
+    return [read_parquet_table(spark, folder, n) for n in names]
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,3 +247,8 @@ def scan_repartition(spark: SparkSession, folder: str, partitions: int = 16) ->
 
     return spread(_raw(spark, folder), partitions)
 
+
+
+def controller_clock_resets(spark: SparkSession, folder: str) -> DataFrame:
+    """Controllers whose clock was reset, by reading type."""
+    return quality.controller_clock_resets(readings.parse_readings(_raw(spark, folder), "drop"))

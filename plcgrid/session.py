@@ -20,25 +20,27 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Falls back to the context's checkpoint folder. Only when neither is set
-    (a local session, as in tests) a fresh local folder is made and registered
-    as the checkpoint folder.
+    Falls back to the context's checkpoint folder. Where neither is set, a
+    session whose tasks run in this process gets a fresh local folder, which
+    becomes its checkpoint folder; on a cluster it is an error, as executors
+    would each write to a disk of their own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    try:
-        sc = spark.sparkContext
-    except Exception:  # a session without a context (Spark Connect): use a fresh local folder
-        return tempfile.mkdtemp(prefix="plcgrid-")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="plcgrid-")
-    sc.setCheckpointDir(local)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        if not in_one_process(sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="plcgrid-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
+def in_one_process(master: str) -> bool:
+    """Whether a master URL, such as ``local[8]``, runs all tasks in the driver's process."""
+    return master == "local" or master.startswith("local[")
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path below :func:`shared_dir` for one run's own files."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"

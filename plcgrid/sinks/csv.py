@@ -18,6 +18,7 @@ SAVE_MODES = ("overwrite", "append", "ignore", "errorifexists")
 
 # Writer settings that keep every text exactly as it is.
 ROUND_TRIP_WRITE_OPTIONS = {
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

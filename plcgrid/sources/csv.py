@@ -9,6 +9,7 @@ integers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plcgrid.operators.readings import READINGS_DDL
 
@@ -23,6 +24,7 @@ NULL_MARKER = "\u0000"
 # multi-line quoted fields, blanks kept, nulls null and empty strings empty.
 ROUND_TRIP_READ_OPTIONS = {
     "multiLine": "true",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": NULL_MARKER,
@@ -59,11 +61,10 @@ def csv_scan_drop_malformed(spark: SparkSession, path, ddl=None, **options) -> D
     """Header + inference, dropping every line whose field count does not fit the schema.
 
     The CSV parser only detects a ragged line when it tokenises every column,
-    so column pruning of the CSV parser is switched off in the session;
+    so column pruning of the CSV parser is switched off for this read;
     otherwise a ``count()`` or narrow ``select`` would keep ragged lines.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    opts = {"header": "true", "mode": "DROPMALFORMED", **options}
+    opts = {"header": "true", "mode": "DROPMALFORMED", "columnPruning": "false", **options}
     if ddl is None:
         opts.setdefault("inferSchema", "true")
     return read_csv(spark, path, ddl, **opts)
@@ -85,32 +86,22 @@ def scan_repartition(df: DataFrame, partitions: int) -> DataFrame:
 
 
 def scan_recursive(
-    spark: SparkSession, path, ddl: str = READINGS_DDL, recursive: bool = True, **options
+    spark: SparkSession, path, ddl: str = READINGS_DDL, recursive: bool = False, **options
 ) -> DataFrame:
-    """Headerless CSV read of files at any depth below ``path`` when ``recursive``."""
-    opts = {"header": "false", "recursiveFileLookup": _text(recursive), **options}
-    return read_csv(spark, path, ddl, **opts)
-
-
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
+    """Headerless CSV read of the files directly in ``path``, or at any depth below it when ``recursive``.
 
-    A few large files (or files with few row groups) give a scan with fewer
-    splits than cores, and the per-row parsing that follows would run on
-    only those few tasks. Such a scan is repartitioned round-robin to the
-    default parallelism: it references no column, so column pruning still
-    reaches the scan, and Spark sorts before a round-robin exchange so a
-    retried task gets the same rows. A large input already has many splits
-    and is returned unchanged, so no shuffle is added at scale.
+    Folders such as ``hour=7`` never add columns.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # a session without RDD access (Spark Connect): leave the scan as it is
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target)
+    opts = {"header": "false", **options, "recursiveFileLookup": "true"}
+    found = read_csv(spark, path, ddl, **opts)
+    if recursive:
+        return found
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    root = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(place).toUri().toString()
+    # Spark and Hadoop write the slashes after a scheme without a host differently.
+    plain = lambda c: F.regexp_replace(c, "^([a-z0-9]+):/+", "$1:/")
+    folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+    return found.where(plain(folder) == plain(F.lit(root.rstrip("/"))))
 
 
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
