@@ -27,7 +27,8 @@ MAX_TRAINING_ROWS = 20_000
 EPOCHS = 8
 
 # Per-coordinate learning rate ALPHA / (BETA + sqrt(sum of squared gradients)), and the penalties.
-ALPHA, BETA, L1, L2 = 1.0, 1.0, 10.0, 0.0
+# Chosen by log loss on a part of the training documents.
+ALPHA, BETA, L1, L2 = 1.0, 1.0, 20.0, 0.0
 
 
 class Model(NamedTuple):
