@@ -217,6 +217,19 @@ def test_foreach_batch_folders(spark, scratch_dir):
     assert _multiset(back.drop("batch_id")) == _multiset(spark.createDataFrame(AWKWARD, READINGS_DDL))
 
 
+def test_a_replayed_batch_leaves_each_row_once(spark, scratch_dir):
+    source, out, ckpt = (os.path.join(scratch_dir, d) for d in ("src", "out", "ckpt"))
+    _arrive(spark, source, AWKWARD)
+    run = lambda: streams.run_to_end(streams.stream_foreach_batch(streams.stream_file_source(spark, source), out, ckpt))
+    run()
+    # A stream that was lost after writing its batch has no commit for it.
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    run()
+    assert os.path.exists(os.path.join(ckpt, "commits", "0"))
+    assert _multiset(streams.read_batches(spark, out).drop("batch_id")) == _multiset(spark.createDataFrame(AWKWARD, READINGS_DDL))
+
+
 def test_validated_landing(spark, scratch_dir):
     source, landing, quarantine, ckpt = (os.path.join(scratch_dir, d) for d in ("src", "land", "quar", "ckpt"))
     _arrive(spark, source, AWKWARD)
