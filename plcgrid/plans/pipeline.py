@@ -134,24 +134,42 @@ def _descriptor(config: Mapping[str, Any], key: str, overrides: Mapping[str, Any
 
 
 def read_descriptor(spark: SparkSession, spec: Mapping[str, Any]) -> DataFrame:
-    """Batch read of a CSV descriptor: settings pass through, DDL if given, optional repartition."""
+    """CSV rows of a descriptor: settings pass through, DDL if given, optional repartition.
+
+    With ``isStreaming`` the folder is read as a stream of arriving files,
+    which needs ``schemaDDL`` or the setting ``inferSchema``.
+    """
     from plcgrid.sources.csv import read_csv, scan_repartition
+    from plcgrid.streaming.files import stream_file_source
 
-    if spec.get("isStreaming"):
-        raise ValueError("use plcgrid.streaming for streaming descriptors")
     options = {k: v for k, v in dict(spec["settings"]).items() if k != "format"}
-    df = read_csv(spark, spec["path"], spec.get("schemaDDL"), **options)
+    if spec.get("isStreaming"):
+        infer = str(options.get("inferSchema")).lower() == "true"
+        df = stream_file_source(spark, spec["path"], spec.get("schemaDDL"), infer, **options)
+    else:
+        df = read_csv(spark, spec["path"], spec.get("schemaDDL"), **options)
     if spec.get("partitions"):
         df = scan_repartition(df, int(spec["partitions"]))
     return df
 
 
 def write_descriptor(df: DataFrame, spec: Mapping[str, Any]) -> str:
-    """Write ``df`` as a descriptor says; returns the destination path."""
+    """Write ``df`` as a descriptor says; returns the destination path.
+
+    A stream is appended until all files present have been read. It needs the
+    setting ``checkpointLocation``, and the next call continues from there.
+    """
     from plcgrid.sinks.csv import resolve_destination, write_csv
+    from plcgrid.streaming.files import run_to_end, stream_file_sink
 
     options = {k: v for k, v in dict(spec["settings"]).items() if k != "format"}
+    checkpoint = options.pop("checkpointLocation", None)
+    if df.isStreaming and (not checkpoint or spec.get("mode", "append") != "append"):
+        raise ValueError("a stream needs the setting 'checkpointLocation' and can only be appended")
     destination = resolve_destination(spec["path"], spec.get("name"), bool(spec.get("withTimestamp")))
+    if df.isStreaming:
+        run_to_end(stream_file_sink(df.coalesce(1) if spec.get("coalesce") else df, destination, checkpoint, **options))
+        return destination
     write_csv(
         df,
         destination,
@@ -179,6 +197,8 @@ def configured_job(
     use_utc(spark)
     overrides = overrides or {}
     specs = {k: _descriptor(config, k, overrides.get(k)) for k in JOB_IO}
+    if any(spec.get("isStreaming") for spec in specs.values()):
+        raise ValueError("series are resampled in batch: land the stream first, then run the job on what has landed")
     raw = read_descriptor(spark, specs["data"])
     metadata = read_descriptor(spark, specs["metadata"])
     mapping = read_descriptor(spark, specs["mapping"])

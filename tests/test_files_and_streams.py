@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plcgrid.operators.readings import MAPPING_DDL, READINGS_DDL
-from plcgrid.plans.pipeline import configured_job, sensor_pipeline
+from plcgrid.plans.pipeline import configured_job, read_descriptor, sensor_pipeline, write_descriptor
 from plcgrid.sinks import csv as sinks
 from plcgrid.sources import csv as sources
 from plcgrid.sources.csv import ROUND_TRIP_READ_OPTIONS
@@ -217,6 +217,23 @@ def test_foreach_batch_folders(spark, scratch_dir):
     assert _multiset(back.drop("batch_id")) == _multiset(spark.createDataFrame(AWKWARD, READINGS_DDL))
 
 
+def test_descriptors_of_a_stream(spark, scratch_dir):
+    source, out, ckpt = (os.path.join(scratch_dir, d) for d in ("src", "out", "ckpt"))
+    settings = {"format": "csv", **ROUND_TRIP_READ_OPTIONS}
+    arriving = {"path": source, "settings": settings, "schemaDDL": READINGS_DDL, "isStreaming": True}
+    landed = {"path": out, "settings": {"format": "csv", "checkpointLocation": ckpt}}
+    for part in (AWKWARD[:4], AWKWARD[4:]):
+        _arrive(spark, source, part)
+        stream = read_descriptor(spark, arriving)
+        assert stream.isStreaming and write_descriptor(stream, landed) == out
+    assert _multiset(streams.read_landed(spark, out)) == _multiset(spark.createDataFrame(AWKWARD, READINGS_DDL))
+    for wrong in ({**landed, "mode": "overwrite"}, {"path": out, "settings": {"format": "csv"}}):
+        with pytest.raises(ValueError, match="checkpointLocation"):
+            write_descriptor(stream, wrong)
+    with pytest.raises(ValueError, match="land the stream first"):
+        configured_job(spark, {"data": arriving, "metadata": landed, "mapping": landed, "output": landed})
+
+
 def test_a_replayed_batch_leaves_each_row_once(spark, scratch_dir):
     source, out, ckpt = (os.path.join(scratch_dir, d) for d in ("src", "out", "ckpt"))
     _arrive(spark, source, AWKWARD)
