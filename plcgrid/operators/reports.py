@@ -19,18 +19,22 @@ from plcgrid.functions.columns import (
     is_numeric_text,
     with_tag_parts,
 )
+from plcgrid.operators.resample import mean_of_sums
 
 
 def series_catalog(tag_sums: DataFrame) -> DataFrame:
     """Per series: readings, distinct tags, buckets, first and last bucket.
 
-    Input: per-tag bucket sums (one row per tag text and bucket), so the
-    distinct counts run on aggregated rows, never on raw readings.
+    Input: per-tag bucket sums (one row per tag text and bucket). They are
+    shuffled once, by series; windows then mark the first row of each tag and
+    of each bucket, so counting the marks gives both distinct counts.
     """
-    return tag_sums.groupBy(*KEY).agg(
+    first_of = lambda c: F.row_number().over(Window.partitionBy(*KEY, c).orderBy(c)) == 1
+    marked = tag_sums.repartition(*KEY).withColumns({"_tag": first_of("name"), "_bucket": first_of("round_ts")})
+    return marked.groupBy(*KEY).agg(
         F.sum("rows").alias("readings"),
-        F.count_distinct("name").alias("tags"),
-        F.count_distinct("round_ts").alias("buckets"),
+        F.count_if("_tag").alias("tags"),
+        F.count_if("_bucket").alias("buckets"),
         F.min("round_ts").alias("first_bucket"),
         F.max("round_ts").alias("last_bucket"),
     )
@@ -137,9 +141,7 @@ def hourly_bucket_means(hourly_tag_sums: DataFrame) -> DataFrame:
     Input: per-tag sums bucketed at one hour
     (``tag_bucket_sums(raw, step_seconds=3600)``).
     """
-    total = F.sum("value_sum")
-    n = F.sum("value_count")
-    mean = F.when(n == 0, F.lit(0)).otherwise(F.call_function("div", total, n)).cast("int")
+    mean = mean_of_sums(F.sum("value_sum"), F.sum("value_count"))
     return hourly_tag_sums.groupBy(*KEY, F.col("round_ts").alias("hour_ts")).agg(
         mean.alias("avg_value"), F.sum("rows").alias("readings")
     )

@@ -47,6 +47,11 @@ def bucket_int_mean(
     return kept.groupBy(*keys, ts).agg(int_mean(value).alias(out))
 
 
+def mean_of_sums(total: Column, n: Column) -> Column:
+    """Integer mean from a sum and a count of values: 0 without values, null if ``n`` is null."""
+    return F.when(n == 0, F.lit(0)).otherwise(F.call_function("div", total, n)).cast("int")
+
+
 def series_bucket_means(
     tag_sums: DataFrame, keys: tuple[str, ...] = KEY, ts: str = "round_ts", out: str = "avg_value"
 ) -> DataFrame:
@@ -57,9 +62,7 @@ def series_bucket_means(
     satisfies both this aggregation and the series window that follows, so
     the merge of tags into series adds no exchange of its own.
     """
-    total = F.sum("value_sum")
-    n = F.sum("value_count")
-    mean = F.when(n == 0, F.lit(0)).otherwise(F.call_function("div", total, n)).cast("int")
+    mean = mean_of_sums(F.sum("value_sum"), F.sum("value_count"))
     return tag_sums.repartition(*keys).groupBy(*keys, ts).agg(mean.alias(out))
 
 
@@ -165,12 +168,16 @@ def tick_time(step_seconds: int = DEFAULT_STEP_SECONDS) -> Column:
     return F.timestamp_seconds(F.col("t1") - (F.col("n") - F.col("i")) * F.lit(step_seconds))
 
 
+def line_value(v0: Column, v1: Column, i: Column, n: Column) -> Column:
+    """``v0 + ((v1 - v0) * i) / n`` in double, multiply first; where ``i = n``, ``v1`` itself."""
+    v0 = v0.cast("double")
+    v1 = v1.cast("double")
+    return F.when(i == n, v1).otherwise(v0 + ((v1 - v0) * i.cast("double")) / n.cast("double"))
+
+
 def tick_value() -> Column:
-    """Linear value of tick ``i``: ``v0 + ((v1 - v0) * i) / n`` in double, multiply first; the last tick is ``v1`` itself."""
-    v0 = F.col("v0").cast("double")
-    v1 = F.col("v1").cast("double")
-    between = v0 + ((v1 - v0) * F.col("i").cast("double")) / F.col("n").cast("double")
-    return F.when(F.col("i") == F.col("n"), v1).otherwise(between)
+    """Linear value of tick ``i`` of a segment."""
+    return line_value(F.col("v0"), F.col("v1"), F.col("i"), F.col("n"))
 
 
 def time_grid(

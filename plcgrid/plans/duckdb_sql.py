@@ -1,7 +1,7 @@
 """The queries of :mod:`plcgrid.plans.queries` restated in DuckDB SQL.
 
 Each constant is one SQL statement over views named ``readings``,
-``plc_mapping`` and ``machine_metadata``. They are an independent statement
+``plc_mapping``, ``machine_metadata`` and ``landed_readings``. They are an independent statement
 of what each query returns, used to test the Spark plans. The statements are
 assembled from shared common table expressions, defined once below.
 """
@@ -399,6 +399,107 @@ FROM kept k JOIN dimension d ON k.plc_name = d.plc_name
 
 SCAN_REPARTITION_SQL = "SELECT name, time, value FROM readings"
 
+_VALUED = f"""
+valued AS (
+  SELECT {_KEY}, round_ts, (sum(value_int::BIGINT) // count(value_int))::INTEGER AS avg_value
+  FROM kept GROUP BY ALL HAVING count(value_int) > 0
+)"""
+
+DIGITAL_STATE_INTERVALS_SQL = _with(
+    f"""
+, {_VALUED},
+marked AS (
+  SELECT *, coalesce((avg_value <> lag(avg_value) OVER w)::INTEGER, 1) AS starts
+  FROM valued WHERE reading_type = 'D1'
+  WINDOW w AS (PARTITION BY {_KEY} ORDER BY round_ts)
+),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY {_KEY} ORDER BY round_ts) AS run FROM marked),
+intervals AS (
+  SELECT {_KEY}, run, min(round_ts) AS started_at, max(round_ts) AS last_at, any_value(avg_value) AS state,
+         count(*) AS buckets
+  FROM runs GROUP BY ALL
+),
+ended AS (
+  SELECT *, coalesce(lead(started_at) OVER (PARTITION BY {_KEY} ORDER BY run), last_at) AS ended_at FROM intervals
+)
+SELECT {_KEY}, started_at, ended_at, state, buckets,
+       (epoch(ended_at) - epoch(started_at))::BIGINT AS seconds
+FROM ended
+"""
+)
+
+SENSOR_OUTLIERS_SQL = _with(
+    f"""
+, {_VALUED},
+scored AS (
+  SELECT *, avg(avg_value) OVER w AS series_mean, stddev_samp(avg_value) OVER w AS series_stddev
+  FROM valued WINDOW w AS (PARTITION BY {_KEY})
+)
+SELECT {_KEY}, round_ts, avg_value, series_mean, series_stddev,
+       (avg_value - series_mean) / series_stddev AS score
+FROM scored WHERE series_stddev > 0 AND abs(avg_value - series_mean) > 3 * series_stddev
+"""
+)
+
+# Missing parts sort before all texts, so they are compared as '' and others with a letter in front.
+_SENSOR_ORDER = ", ".join(
+    f"coalesce('x' || {{0}}.{c}, '')" for c in ("sub_system_name", "reading_type", "reading_attribute")
+)
+
+SENSOR_CORRELATION_SQL = _with(
+    f"""
+, {_VALUED}
+SELECT a.site_name, a.plc_name,
+       a.sub_system_name AS sub_system_name_a, a.reading_type AS reading_type_a, a.reading_attribute AS reading_attribute_a,
+       b.sub_system_name AS sub_system_name_b, b.reading_type AS reading_type_b, b.reading_attribute AS reading_attribute_b,
+       count(*) AS buckets,
+       CASE WHEN min(a.avg_value) < max(a.avg_value) AND min(b.avg_value) < max(b.avg_value)
+            THEN round(corr(a.avg_value, b.avg_value), 4) END AS correlation
+FROM valued a JOIN valued b
+  ON a.site_name = b.site_name AND a.plc_name = b.plc_name AND a.round_ts = b.round_ts
+ AND ({_SENSOR_ORDER.format('a')}) < ({_SENSOR_ORDER.format('b')})
+GROUP BY ALL HAVING count(*) >= 30
+"""
+)
+
+CURRENT_READINGS_SQL = """
+SELECT name, time, value, landed_at
+FROM (SELECT DISTINCT * FROM landed_readings)
+WHERE name IS NOT NULL AND time IS NOT NULL AND value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY name, time ORDER BY landed_at DESC, value DESC) = 1
+"""
+
+
+def _landed_series(rows: str) -> str:
+    return _with(f"SELECT {_KEY}, reading_date, value FROM series").replace("FROM readings", f"FROM {rows}")
+
+
+SERIES_RESTATEMENT_SQL = f"""
+WITH published AS ({_landed_series("(SELECT * FROM landed_readings WHERE landed_at <= '2026-03-15 06:00:00')")}),
+current AS ({_landed_series("landed_readings")})
+SELECT {", ".join(f"p.{c}" for c in _KEY.split(", "))}, p.reading_date,
+       p.value AS published_value, c.value AS current_value
+FROM published p JOIN current c
+  ON p.reading_date = c.reading_date AND {" AND ".join(f"p.{c} IS NOT DISTINCT FROM c.{c}" for c in _KEY.split(", "))}
+WHERE p.value <> c.value
+"""
+
+STREAM_LANDING_LAG_SQL = f"""
+WITH timed AS (SELECT landed_at, name, {_parse_time('time')} AS read_at FROM landed_readings),
+newest AS (SELECT landed_at, name, max(read_at) AS newest FROM timed WHERE name IS NOT NULL GROUP BY ALL),
+known AS (
+  SELECT landed_at, name,
+         max(newest) OVER (PARTITION BY name ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM newest
+),
+lags AS (
+  SELECT t.landed_at, CASE WHEN t.read_at < k.newest THEN (epoch(k.newest) - epoch(t.read_at))::BIGINT END AS lag
+  FROM timed t LEFT JOIN known k ON t.landed_at = k.landed_at AND t.name = k.name
+)
+SELECT landed_at, count(*) AS rows, count(lag) AS late_rows, max(lag) AS max_lag_seconds, avg(lag) AS mean_lag_seconds
+FROM lags GROUP BY landed_at
+"""
+
 # Query name -> SQL statement.
 STATEMENTS = {
     "enriched_sensor_series": ENRICHED_SENSOR_SERIES_SQL,
@@ -444,4 +545,7 @@ STATEMENTS = {
     "machine_dimension": MACHINE_DIMENSION_SQL,
     "enrich_readings": ENRICH_READINGS_SQL,
     "scan_repartition": SCAN_REPARTITION_SQL,
+    "digital_state_intervals": DIGITAL_STATE_INTERVALS_SQL,
+    "sensor_correlation": SENSOR_CORRELATION_SQL,
+    "series_restatement": SERIES_RESTATEMENT_SQL,
 }

@@ -13,8 +13,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plcgrid.functions.columns import DEFAULT_STEP_SECONDS, INPUT_TYPES, KEY
-from plcgrid.operators.enrich import ENRICHED_COLUMNS, MACHINE_COLUMNS, broadcast_if_small, machine_dimension
+from plcgrid.functions.columns import DEFAULT_STEP_SECONDS, INPUT_TYPES, KEY, format_time
+from plcgrid.operators.enrich import (
+    ENRICHED_COLUMNS,
+    MACHINE_COLUMNS,
+    broadcast_if_small,
+    enrich_readings,
+    machine_dimension,
+)
 from plcgrid.operators.readings import (
     MAPPING_DDL,
     METADATA_DDL,
@@ -22,6 +28,7 @@ from plcgrid.operators.readings import (
     ON_INVALID,
     conform_schema,
     fail_on_invalid,
+    kept_readings,
     tag_bucket_sums,
 )
 from plcgrid.operators.resample import (
@@ -48,6 +55,13 @@ def series_buckets(
     return series_bucket_means(tag_bucket_sums(raw, on_invalid, step_seconds, types))
 
 
+def valued_buckets(
+    raw: DataFrame, step_seconds: int = DEFAULT_STEP_SECONDS, types: tuple[str, ...] = INPUT_TYPES
+) -> DataFrame:
+    """As :func:`series_buckets` with invalid rows dropped, without buckets whose values all overflowed."""
+    return series_bucket_means(tag_bucket_sums(raw, "drop", step_seconds, types).where("value_count > 0"))
+
+
 def resample_readings(
     raw: DataFrame,
     on_invalid: str = "drop",
@@ -133,6 +147,10 @@ def _descriptor(config: Mapping[str, Any], key: str, overrides: Mapping[str, Any
     return spec
 
 
+def _job_descriptors(config: Mapping[str, Any], overrides: Mapping[str, Mapping[str, Any]] | None) -> dict[str, dict]:
+    return {k: _descriptor(config, k, (overrides or {}).get(k)) for k in JOB_IO}
+
+
 def read_descriptor(spark: SparkSession, spec: Mapping[str, Any]) -> DataFrame:
     """CSV rows of a descriptor: settings pass through, DDL if given, optional repartition.
 
@@ -195,8 +213,7 @@ def configured_job(
     configured ones.
     """
     use_utc(spark)
-    overrides = overrides or {}
-    specs = {k: _descriptor(config, k, overrides.get(k)) for k in JOB_IO}
+    specs = _job_descriptors(config, overrides)
     if any(spec.get("isStreaming") for spec in specs.values()):
         raise ValueError("series are resampled in batch: land the stream first, then run the job on what has landed")
     raw = read_descriptor(spark, specs["data"])
@@ -204,3 +221,24 @@ def configured_job(
     mapping = read_descriptor(spark, specs["mapping"])
     result = sensor_pipeline(raw, metadata, mapping, on_invalid, step_seconds)
     return write_descriptor(result, specs["output"])
+
+
+def configured_enrichment(
+    spark: SparkSession, config: Mapping[str, Any], overrides: Mapping[str, Mapping[str, Any]] | None = None
+) -> str:
+    """Attach machine metadata to every kept reading, from and to CSV files; returns the output path.
+
+    Takes the descriptors of :func:`configured_job`. With ``isStreaming`` on
+    ``data``, files are read as they arrive and the result is appended; each call
+    goes on from the output's checkpoint, so no row is lost or repeated. Without
+    it the same rows are written in batch. Invalid readings are dropped.
+    """
+    use_utc(spark)
+    specs = _job_descriptors(config, overrides)
+    if any(specs[k].get("isStreaming") for k in ("metadata", "mapping")):
+        raise ValueError("only the readings can be a stream: the machine tables are read whole")
+    raw = conform_schema(read_descriptor(spark, specs["data"]), READINGS_DDL)
+    metadata = conform_schema(read_descriptor(spark, specs["metadata"]), METADATA_DDL)
+    mapping = conform_schema(read_descriptor(spark, specs["mapping"]), MAPPING_DDL)
+    joined = enrich_readings(kept_readings(raw, "drop"), machine_dimension(metadata, mapping))
+    return write_descriptor(joined.withColumn("reading_date", format_time("reading_date")), specs["output"])

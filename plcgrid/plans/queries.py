@@ -1,8 +1,8 @@
 """Ready-made jobs over a folder of the three input tables.
 
 Each function takes a session and a folder holding ``readings.parquet``,
-``plc_mapping.parquet`` and ``machine_metadata.parquet`` and returns a lazy
-DataFrame. Every job pins the session time zone to UTC first, because
+``plc_mapping.parquet`` and ``machine_metadata.parquet`` (reports on late
+readings: ``landed_readings.parquet``) and returns a lazy DataFrame. Every job pins the session time zone to UTC first, because
 reading times carry no zone.
 """
 
@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plcgrid.operators import enrich, quality, readings, reports, resample
-from plcgrid.plans.pipeline import resample_readings, sensor_pipeline, series_buckets
+from plcgrid.operators import condition, enrich, landings, quality, readings, reports, resample
+from plcgrid.plans.pipeline import resample_readings, sensor_pipeline, series_buckets, valued_buckets
 from plcgrid.session import use_utc
 from plcgrid.sources.csv import read_parquet_table
 
@@ -248,7 +248,32 @@ def scan_repartition(spark: SparkSession, folder: str, partitions: int = 16) ->
     return spread(_raw(spark, folder), partitions)
 
 
-
 def controller_clock_resets(spark: SparkSession, folder: str) -> DataFrame:
     """Controllers whose clock was reset, by reading type."""
     return quality.controller_clock_resets(readings.parse_readings(_raw(spark, folder), "drop"))
+
+
+# --- condition monitoring ------------------------------------------------------
+
+
+def digital_state_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """When and how long every digital input kept its state."""
+    return condition.digital_state_intervals(valued_buckets(_raw(spark, folder), types=("D1",)))
+
+
+def sensor_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Moments when a sensor read far outside its own normal range."""
+    return condition.sensor_outliers(valued_buckets(_raw(spark, folder)))
+
+
+def sensor_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors of one controller that move together."""
+    return condition.sensor_correlation(valued_buckets(_raw(spark, folder)))
+
+
+# --- late readings ---------------------------------------------------------------
+
+
+def series_restatement(spark: SparkSession, folder: str, cutoff: str = "2026-03-15 06:00:00") -> DataFrame:
+    """Ticks of the series as published at ``cutoff`` that readings landed later have changed."""
+    return landings.series_restatement(_tables(spark, folder, "landed_readings")[0], cutoff)

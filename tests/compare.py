@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("readings", "plc_mapping", "machine_metadata")
+TABLES = ("readings", "plc_mapping", "machine_metadata", "landed_readings")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
