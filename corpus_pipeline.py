@@ -18,6 +18,9 @@ from plcgrid.sources.csv import read_parquet_table
 
 SHARDS = 24
 
+# Documents are near duplicates if so many per cent of their five-word shingles are equal.
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones doesn't find toxic."""
@@ -26,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    return without_near_duplicates(docs, NEAR_DUPLICATE_PERCENT)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

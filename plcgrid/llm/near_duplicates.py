@@ -1,11 +1,12 @@
 """Near-duplicate documents by MinHash, banding and connected components.
 
 A document's set holds its distinct shingles of five words. Two documents are
-linked if their sets have a Jaccard similarity of at least :data:`PERCENT`
-per cent; linked documents, directly or through others, form a group.
+linked if their sets have a Jaccard similarity of at least a given share,
+:data:`PERCENT` per cent by default; linked documents, directly or through
+others, form a group.
 
-1. Every text gives its set size, a digest of the set and :data:`BANDS` band
-   keys from universal hash minima. Equal sets share one representative, so
+1. Every text gives its set size, a digest of the set and band keys from
+   universal hash minima; the lower the share, the more bands. Equal sets share one representative, so
    copies cost nothing further on.
 2. Each band's bucket links its members to its smallest one. Signatures sort
    out hopeless pairs and the full sets decide on the others.
@@ -14,13 +15,15 @@ per cent; linked documents, directly or through others, form a group.
    only links that join components, never all of its pairs.
 
 Only step 1's minima are random: a pair at the threshold misses all
-bands with a probability of about 4e-7.
+bands with a probability of :data:`MAX_MISSES` at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
+from math import ceil, log, log1p, sqrt
 
 import numpy as np
 import pandas as pd
@@ -34,18 +37,34 @@ from plcgrid.llm.words import blocks, cut, mix, windows
 
 SHINGLE_WORDS = 5
 PERCENT = 85
-BANDS, BAND_ROWS = 25, 5
-HASHES = BANDS * BAND_ROWS
+BAND_ROWS = 5
+MAX_MISSES = 5e-7
 
-# Signatures have to agree in this share at least: five standard deviations below the threshold.
-MIN_AGREEMENT = 0.69
+# Signatures may agree in a share that is so many standard deviations below the threshold.
+DEVIATIONS = 5
 
 # Members of a bucket on either side of a block.
 BLOCK_MEMBERS = 256
 
-# Parameters of the universal hashes x -> a * x + b modulo 2 ** 64, a odd.
-_SEEDS = np.random.default_rng(20240601).integers(0, 1 << 63, (2, HASHES), dtype=np.uint64)
-_A, _B = _SEEDS[0] * np.uint64(2) + np.uint64(1), _SEEDS[1] * np.uint64(2)
+
+def band_count(percent: int) -> int:
+    """How many bands a pair of this similarity misses with a probability of :data:`MAX_MISSES` at most."""
+    if not 0 < percent < 100:
+        raise ValueError(f"percent has to be from 1 to 99, not {percent}")
+    return ceil(log(MAX_MISSES) / log1p(-((percent / 100) ** BAND_ROWS)))
+
+
+def min_agreement(percent: int) -> float:
+    """The share of hash minima in which a pair of this similarity agrees at least."""
+    share = percent / 100
+    return share - DEVIATIONS * sqrt(share * (1 - share) / (band_count(percent) * BAND_ROWS))
+
+
+@cache
+def _hashes(bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """Parameters of the universal hashes x -> a * x + b modulo 2 ** 64, a odd."""
+    seeds = np.random.default_rng(20240601).integers(0, 1 << 63, (2, bands * BAND_ROWS), dtype=np.uint64)
+    return seeds[0] * np.uint64(2) + np.uint64(1), seeds[1] * np.uint64(2)
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -60,65 +79,67 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
                 yield windows(words.hashes[lo:hi], int(hi - lo)) if hi > lo else runs[:0]
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
+def minima(shingles: np.ndarray, bands: int) -> np.ndarray:
     """The smallest value of each universal hash over a set that isn't empty."""
-    least = np.full(HASHES, np.iinfo(np.uint64).max)
+    a, b = _hashes(bands)
+    least = np.full(len(a), np.iinfo(np.uint64).max)
     for at in range(0, len(shingles), 512):
-        values = _A[:, None] * shingles[at : at + 512]
-        values += _B[:, None]
+        values = a[:, None] * shingles[at : at + 512]
+        values += b[:, None]
         np.minimum(least, values.min(axis=1), out=least)
     return least
 
 
 def band_keys(least: np.ndarray) -> np.ndarray:
     """One key for each band of hash minima; keys of different bands differ."""
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for row in least.reshape(BANDS, BAND_ROWS).T:
-        keys = mix(keys * np.uint64(_A[0]) + row)
+    rows = least.reshape(-1, BAND_ROWS).T
+    keys = np.arange(rows.shape[1], dtype=np.uint64)
+    for row in rows:
+        keys = mix(keys * _hashes(rows.shape[1])[0][0] + row)
     return keys.view(np.int64)
 
 
-def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _prints(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, bands = [], [], []
         for shingles in shingle_sets(batch["text"]):
             sizes.append(len(shingles))
             digests.append(blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-            bands.append(band_keys(minima(shingles)) if len(shingles) else None)
+            bands.append(band_keys(minima(shingles, n_bands)) if len(shingles) else None)
         yield pa.record_batch(
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
             ["doc_id", "n_shingles", "digest", "bands"],
         )
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_sets(batch["text"]))
-        signatures = [(minima(x) >> np.uint64(32)).astype(np.uint32).view(np.int32) for x in sets]
+        signatures = [(minima(x, n_bands) >> np.uint64(32)).astype(np.uint32).view(np.int32) for x in sets]
         yield pa.record_batch(
             [batch["doc_id"], pa.array(signatures, pa.list_(pa.int32())), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))],
             ["node", "signature", "shingles"],
         )
 
 
-def _similar(common: Column, a: Column, b: Column) -> Column:
-    return 100 * common >= PERCENT * (a + b - common)
+def _similar(common: Column, a: Column, b: Column, percent: int) -> Column:
+    return 100 * common >= percent * (a + b - common)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose signatures, then whose full sets, are similar enough."""
     for column in ("signature", "shingles"):
         side = lambda end, column=column: sets.select(F.col("node").alias(end), F.col(column).alias(f"_{end}"))
         both = pairs.join(side("a"), "a").join(side("b"), "b")
         if column == "signature":
             same = F.size(F.filter(F.zip_with("_a", "_b", lambda x, y: x == y), lambda x: x))
-            pairs = saved(both.where(same >= MIN_AGREEMENT * HASHES).select("a", "b"), "likely")
+            pairs = saved(both.where(same >= min_agreement(percent) * F.size("_a")).select("a", "b"), "likely")
         else:
-            pairs = both.where(_similar(F.size(F.array_intersect("_a", "_b")), F.size("_a"), F.size("_b"))).select("a", "b")
+            pairs = both.where(_similar(F.size(F.array_intersect("_a", "_b")), F.size("_a"), F.size("_b"), percent)).select("a", "b")
     return pairs
 
 
-def _joining_links(members: pd.DataFrame) -> pd.DataFrame:
+def _joining_links(members: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Of one block: links of similar members that join components, at most one fewer than members."""
     sets, sides = members["shingles"].to_numpy(), members["part"].to_numpy()
     sizes = np.array([len(x) for x in sets])
@@ -134,7 +155,7 @@ def _joining_links(members: pd.DataFrame) -> pd.DataFrame:
         has = np.zeros((len(sets), 4096), np.float32)
         has[row[lo:hi], column[lo:hi] - at] = 1
         common += has @ has.T
-    similar = 100 * common >= PERCENT * (sizes[:, None] + sizes - common)
+    similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
     if members["lo"].iat[0] != members["hi"].iat[0]:
         similar &= sides[:, None] != sides
     names, group = np.unique(members["component"].to_numpy(), return_inverse=True)
@@ -154,7 +175,7 @@ def _joining_links(members: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _rest(members: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
+def _rest(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between components that share a bucket, from comparing its members block by block."""
     named = members.where("size > 2").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = saved(named.select("bucket", "size", "node", "component"), "named")
@@ -167,11 +188,11 @@ def _rest(members: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
         .select("bucket", "node", "component", "part", F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi"))
         .join(sets.select("node", "shingles"), "node")
     )
-    return dealt.groupBy("bucket", "lo", "hi").applyInPandas(_joining_links, "a long, b long")
+    return dealt.groupBy("bucket", "lo", "hi").applyInPandas(lambda block: _joining_links(block, percent), "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """The group of near duplicates that each row of ``docs`` belongs to.
+def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The group of near duplicates, from ``percent`` per cent similarity, that each row of ``docs`` belongs to.
 
     Reads ``doc_id`` and ``text``; other columns don't matter. Returns a row
     for each row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
@@ -180,8 +201,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     is linked with nothing. A row without ``doc_id`` has no ``component_id``,
     links nothing and is kept. Repeated rows get equal results.
     """
+    n_bands = band_count(percent)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    prints = saved(texts.mapInArrow(_prints, "doc_id long, n_shingles long, digest binary, bands array<long>"), "prints")
+    prints = saved(texts.mapInArrow(lambda batches: _prints(batches, n_bands), "doc_id long, n_shingles long, digest binary, bands array<long>"), "prints")
     classes = prints.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("node")).where("node is not null")
     classes = saved(classes, "classes")
 
@@ -190,11 +212,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("_last"), F.count("node").alias("size"))
     members = saved(banded.join(buckets.where("pivot < _last").drop("_last"), "bucket"), "members")
     wanted = saved_keys(members.select(F.col("node").alias("doc_id")).distinct(), "wanted")
-    sets = saved(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "node long, signature array<int>, shingles array<long>"), "sets")
+    compared = texts.join(wanted, "doc_id", "left_semi")
+    sets = saved(compared.mapInArrow(lambda batches: _sets(batches, n_bands), "node long, signature array<int>, shingles array<long>"), "sets")
 
-    links = _confirmed(members.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets)
+    links = _confirmed(members.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, percent)
     found = components(links)
-    more = _rest(members, found, sets)
+    more = _rest(members, found, sets, percent)
     found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     grouped = saved(classes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id")), "groups")
@@ -203,13 +226,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     return result.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One row of each group of near duplicates, with all its columns: the one with the smallest ``doc_id``.
 
     Of rows that repeat both ``doc_id`` and ``text`` one stays. Rows without
     ``doc_id`` all stay, and so do all texts of an id that is kept for one.
     """
-    groups = near_duplicate_groups(docs).where("doc_id is not null")
+    groups = near_duplicate_groups(docs, percent).where("doc_id is not null")
     ids = saved(groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("kept").alias("rows")), "ids")
     dropped = saved_keys(ids.where("not kept").select("doc_id"), "dropped")
     repeated = saved_keys(ids.where("kept and rows > 1").select("doc_id"), "repeated")

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from plcgrid.llm.chat import chat_digests, format_chats, parse_chat
 from plcgrid.llm.components import components
 from plcgrid.llm.contamination import contamination, without_contaminated
@@ -56,28 +57,37 @@ def _shingles(text: str | None) -> frozenset:
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def test_near_duplicates_equal_all_pairs(docs):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_equal_all_pairs(docs, percent):
     rows = [r for r in docs.select("doc_id", "text").distinct().collect() if r.doc_id is not None]
     sets = {r.doc_id: _shingles(r.text) for r in rows}
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
             common = len(sets[a] & sets[b])
-            if common and 100 * common >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if common and 100 * common >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
-    found = near_duplicate_groups(docs).collect()
+    found = near_duplicate_groups(docs, percent).collect()
     assert len(found) == docs.count()
     for r in found:
         if r.doc_id is None:
             assert r.component_id is None and r.kept
         else:
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), group[r.doc_id], group[r.doc_id] == r.doc_id)
-    kept = without_near_duplicates(docs)
+    kept = without_near_duplicates(docs, percent)
     assert kept.columns == docs.columns
     assert Counter(r.doc_id for r in kept.collect()) == Counter([None, *{g for g in group.values()}])
 
 
+def test_the_corpus_keeps_one_of_two_documents_that_are_four_fifths_equal(spark):
+    words = [f"w{i}" for i in range(104)]
+    texts = [" ".join(words), " ".join([*words[:50], "x", *words[51:70], "y", *words[71:]])]  # 90 of 110 shingles, 81.8 %
+    pair = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in drop_near_duplicates(spark, pair, "").collect()] == [0]
+    assert without_near_duplicates(pair).count() == 2
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 200 + i) for i in range(50)] + [(5, 5), (None, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
