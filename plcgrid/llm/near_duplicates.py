@@ -15,7 +15,8 @@ others, form a group.
    only links that join components, never all of its pairs.
 
 Only step 1's minima are random: a pair at the threshold misses all
-bands with a probability of :data:`MAX_MISSES` at most.
+bands with a probability of :data:`MAX_MISSES` at most, and its signatures
+disagree too much with one below 1e-11.
 """
 
 from __future__ import annotations
@@ -41,7 +42,8 @@ BAND_ROWS = 5
 MAX_MISSES = 5e-7
 
 # Signatures may agree in a share that is so many standard deviations below the threshold.
-DEVIATIONS = 5
+# At 8 they discard far fewer true links than the bands miss.
+DEVIATIONS = 8
 
 # Members of a bucket on either side of a block.
 BLOCK_MEMBERS = 256

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from math import ceil, comb
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from plcgrid.llm.components import components
 from plcgrid.llm.contamination import contamination, without_contaminated
 from plcgrid.llm.licenses import license_spans
 from plcgrid.llm.mixing import mixed, mixture
-from plcgrid.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from plcgrid.llm.near_duplicates import BAND_ROWS, MAX_MISSES, band_count, min_agreement, near_duplicate_groups, without_near_duplicates
 from plcgrid.llm.page_text import main_text, page_texts
 from plcgrid.llm.quality import quality_verdicts
 from plcgrid.llm.sharding import interleaved_shards
@@ -80,6 +81,15 @@ def test_near_duplicates_equal_all_pairs(docs, percent):
     assert Counter(r.doc_id for r in kept.collect()) == Counter([None, *{g for g in group.values()}])
 
 
+@pytest.mark.parametrize("percent", [85, 80])
+def test_signatures_discard_fewer_links_than_bands_miss(percent):
+    n, share = band_count(percent) * BAND_ROWS, percent / 100
+    least = ceil(min_agreement(percent) * n)
+    discarded = sum(comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(least))
+    assert discarded < 1e-4 * MAX_MISSES
+    assert (1 - share**BAND_ROWS) ** band_count(percent) <= MAX_MISSES
+
+
 def test_the_corpus_keeps_one_of_two_documents_that_are_four_fifths_equal(spark):
     words = [f"w{i}" for i in range(104)]
     texts = [" ".join(words), " ".join([*words[:50], "x", *words[51:70], "y", *words[71:]])]  # 90 of 110 shingles, 81.8 %
