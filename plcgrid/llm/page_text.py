@@ -5,8 +5,9 @@ its blocks; menus, adverts and other parts that their markup names are left
 out. The tree is aligned with that of one reference page of the host by simple
 tree matching. Blocks that stay the same are template, blocks that differ fill
 slots. The innermost element that holds nearly all of the differing text, over
-all of the host's pages, is the host's content element, from which every
-page's text is taken whole.
+all of the host's pages, is the host's content element. Every page's text is
+taken from it whole, or from the ``article`` or ``main`` right around it.
+Markup alone decides only where nothing was learned or a page lacks the element.
 """
 
 from __future__ import annotations
@@ -122,6 +123,10 @@ def block_tree(blocks: list[tuple[tuple[str, ...], str]]) -> list:
     return root
 
 
+def _tag(name: str) -> str:
+    return name.partition(".")[0]
+
+
 def _is_text(node: list) -> bool:
     return isinstance(node[0], int)
 
@@ -165,8 +170,8 @@ def slots(page: list, reference: list) -> Counter:
             return 0 if id(node) in same else node[1]
         path = f"{path}/{node[0]}" if path or node[0] else ""
         n = sum(count(child, path) for child in node[1:])
-        # The element of a single text is a slot's, not the content's.
-        if n and not (len(node) == 2 and _is_text(node[1])):
+        # The element of a single text is a slot's, not the content's, unless its tag says so.
+        if n and (_tag(node[0]) in CONTENT or not (len(node) == 2 and _is_text(node[1]))):
             found[path] += n
         return n
 
@@ -205,16 +210,21 @@ def content_elements(pages: DataFrame) -> DataFrame:
 def main_text(html: str, element: str | None) -> str:
     """The text of a page inside its host's content element, one line for each block.
 
-    An ``article`` or ``main`` around or instead of that element is taken
-    whole, and a page with neither of them gives all of its blocks.
+    The innermost ``article`` or ``main`` around that element is taken whole.
+    A page without the element gives its ``article``, else its ``main``, else
+    all of its blocks.
     """
     blocks = page_blocks(html)
-    names = [[name.partition(".")[0] for name in path] for path, _ in blocks]
+    if element:
+        names = element.split("/")
+        around = [i for i, name in enumerate(names) if _tag(name) in CONTENT]
+        whole = "/".join(names[: around[-1] + 1] if around else names) + "/"
+        if any(f"/{'/'.join(path)}/".startswith(f"{element}/") for path, _ in blocks):
+            return "\n".join(text for path, text in blocks if f"/{'/'.join(path)}/".startswith(whole))
     for tag in CONTENT:
-        if any(tag in x for x in names):
-            return "\n".join(text for x, (_, text) in zip(names, blocks, strict=True) if tag in x)
-    inside = [text for path, text in blocks if element and f"/{'/'.join(path)}/".startswith(f"{element}/")]
-    return "\n".join(inside or [text for _, text in blocks])
+        if inside := [text for path, text in blocks if tag in map(_tag, path)]:
+            return "\n".join(inside)
+    return "\n".join(text for _, text in blocks)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

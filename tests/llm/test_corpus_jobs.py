@@ -219,3 +219,25 @@ def test_pages_without_markup_for_articles(spark):
 def test_an_article_is_taken_whole_but_for_its_comments():
     page = "<header>Site</header><article><header><h1>T</h1></header><p>a <b>b</b>c<div class='comments'><p>no</div><form>no</form><p>d</article><aside>no</aside>"
     assert main_text(page, None) == "T\na bc\nd"
+
+
+def _texts_of_one_host(spark, pages: list[str]) -> list[str]:
+    rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_an_article_that_is_only_a_card_does_not_hide_the_text(spark):
+    # Made-up pages whose article holds a teaser, or only the lead of the text.
+    body = lambda i: "".join(f"<p>Paragraph {k} of story {i} goes on</p>" for k in range(5))
+    card = lambda i: f"<body><div class=side><article><h3>Card</h3><p>Now {i}</p></article></div><div class=story><h1>Story {i}</h1>{body(i)}</div>"
+    lead = lambda i: f"<body><div class=top><p>Site</p><p>name</p></div><div class=story><article><h1>Story {i}</h1></article>{body(i)}</div>"
+    text = lambda i: "\n".join([f"Story {i}", *[f"Paragraph {k} of story {i} goes on" for k in range(5)]])
+    for page in (card, lead):
+        assert _texts_of_one_host(spark, [page(i) for i in range(6)]) == [text(i) for i in range(6)]
+
+
+def test_an_article_around_the_learned_element_is_taken_whole(spark):
+    # Made-up pages: most text is in an inner element, or the article is a single text.
+    inner = lambda i: f"<body><div>Site</div><main><div>More</div><article><h1>T{i}</h1><div class=b><p>Long text number {i}</p><p>and more of {i}</p></div></article></main>"
+    assert _texts_of_one_host(spark, [inner(i) for i in range(4)]) == [f"T{i}\nLong text number {i}\nand more of {i}" for i in range(4)]
+    assert _texts_of_one_host(spark, [f"<body><div>Site</div><article>Text {i}</article>" for i in range(4)]) == [f"Text {i}" for i in range(4)]
