@@ -13,7 +13,6 @@ Markup alone decides only where nothing was learned or a page lacks the element.
 from __future__ import annotations
 
 import json
-import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -34,11 +33,12 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 LEFT_OUT = frozenset("aside button dialog footer form head iframe math menu nav noscript object script select style svg template textarea".split())
 CONTENT = ("article", "main")
 
-# Words in a class, id or role that mark a part as no content.
-NO_CONTENT = re.compile(
-    r"(^|[\s_-])(ad|ads|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|masthead|comments?|replies|disqus"
-    r"|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|social|related|recommended|search|login|hidden)($|[\s_-])",
-    re.IGNORECASE,
+# Whole class names and roles that mark a part as no content. Ids don't count, as many are made from headings,
+# nor do names that contain such a word or also stand for parts of a text; the alignment decides on those.
+NO_CONTENT = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsors sponsored promo promos banner nav navbar navigation menu menubar"
+    " breadcrumb breadcrumbs sidebar footer contentinfo masthead comments replies disqus cookies consent popup modal newsletter subscribe"
+    " share login hidden".split()
 )
 
 # Start tags that end an open element of the same group.
@@ -79,11 +79,11 @@ class _Blocks(HTMLParser):
                     break
                 if self.open[at][0] not in INLINE and self.open[at][0] != "p":
                     break
-        named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        kind = " ".join(named.values())
+        named = {k: v or "" for k, v in attrs if k in ("class", "role", "hidden")}
+        kinds = f"{named.get('class', '')} {named.get('role', '')}".lower().split()
         inside = any(t in CONTENT for t, _, _ in self.open)
         out = tag in LEFT_OUT or "hidden" in named or (tag == "header" and not inside)
-        out |= tag not in ("html", "body", *CONTENT) and bool(NO_CONTENT.search(kind))
+        out |= tag not in ("html", "body", *CONTENT) and not NO_CONTENT.isdisjoint(kinds)
         name = ".".join([tag, *named.get("class", "").split()[:1]])
         self.open.append((tag, name, out or bool(self.open and self.open[-1][2])))
 

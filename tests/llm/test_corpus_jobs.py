@@ -241,3 +241,11 @@ def test_an_article_around_the_learned_element_is_taken_whole(spark):
     inner = lambda i: f"<body><div>Site</div><main><div>More</div><article><h1>T{i}</h1><div class=b><p>Long text number {i}</p><p>and more of {i}</p></div></article></main>"
     assert _texts_of_one_host(spark, [inner(i) for i in range(4)]) == [f"T{i}\nLong text number {i}\nand more of {i}" for i in range(4)]
     assert _texts_of_one_host(spark, [f"<body><div>Site</div><article>Text {i}</article>" for i in range(4)]) == [f"Text {i}" for i in range(4)]
+
+
+def test_sections_named_after_their_headings_stay():
+    # Made-up parts of an article; only whole class names and roles mark what is left out.
+    kept = ["id=related-work", "id=search-algorithms", "id=social-history", "id=comments", "class='ad-hoc'", "class=navy", "class='notice'"]
+    out = ["class='box ad'", "class=Comments", "role=navigation"]
+    page = "<article>" + "".join(f"<section {x}><p>{i}</section>" for i, x in enumerate([*kept, *out])) + "</article>"
+    assert main_text(page, None).split() == [str(i) for i in range(len(kept))]
