@@ -2,9 +2,9 @@
 
 Pages of one host share a template. Each page is reduced to a small tree of
 its blocks; menus, adverts and other parts that their markup names are left
-out. The tree is aligned with that of one reference page of the host by simple
-tree matching. Blocks that stay the same are template, blocks that differ fill
-slots. The innermost element that holds nearly all of the differing text, over
+out. The tree is aligned with those of a few reference pages of the host by
+simple tree matching. Blocks that are the same in at least half of them are
+template, so an odd page among them does no harm; the others fill slots. The innermost element that holds nearly all of the differing text, over
 all of the host's pages, is the host's content element. Every page's text is
 taken from it whole, or from the ``article`` or ``main`` right around it.
 Markup alone decides only where nothing was learned or a page lacks the element.
@@ -28,6 +28,9 @@ from plcgrid.llm.urls import url_host
 # The share of a host's differing text that its content element holds at least.
 MIN_SHARE = 0.8
 
+# The most pages of a host that each of its pages is aligned with.
+REFERENCES = 3
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 LEFT_OUT = frozenset("aside button dialog footer form head iframe math menu nav noscript object script select style svg template textarea".split())
@@ -131,15 +134,20 @@ def _is_text(node: list) -> bool:
     return isinstance(node[0], int)
 
 
-def _matching(a: list, b: list) -> tuple[int, list]:
-    """Simple tree matching: the most nodes that ``a`` and ``b`` share in order, and the pairs of their children."""
+def _matching(a: list, b: list, known: dict) -> tuple[int, list]:
+    """Simple tree matching: the most nodes that ``a`` and ``b`` share in order, and the pairs of their children.
+
+    ``known`` keeps the results for pairs of elements.
+    """
     if _is_text(a) or _is_text(b):
         return (1 + (a == b) if _is_text(a) and _is_text(b) else 0), []
     if a[0] != b[0]:
         return 0, []
+    if (key := (id(a), id(b))) in known:
+        return known[key]
     x, y = a[1:], b[1:]
     best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-    each = [[_matching(p, q)[0] for q in y] for p in x]
+    each = [[_matching(p, q, known)[0] for q in y] for p in x]
     for i in range(len(x)):
         for j in range(len(y)):
             best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + each[i][j])
@@ -152,22 +160,29 @@ def _matching(a: list, b: list) -> tuple[int, list]:
         else:
             i, j = i - 1, j - 1
             pairs.append((x[i], y[j]))
-    return 1 + best[-1][-1], pairs
-
-
-def slots(page: list, reference: list) -> Counter:
-    """Characters of differing text below each path of ``page``."""
-    same, todo = set(), [(page, reference)]
-    while todo:
-        a, b = todo.pop()
-        if _is_text(a) and a == b:
-            same.add(id(a))
-        todo += _matching(a, b)[1]
+    known[key] = 1 + best[-1][-1], pairs
+    return known[key]
+
+
+def slots(page: list, references: list[list]) -> Counter:
+    """Characters below each path of ``page`` whose text differs from most references; none if all equal the page."""
+    others = [x for x in references if x != page]
+    same: Counter = Counter()
+    for reference in others:
+        known: dict = {}
+        todo = [(page, reference)]
+        while todo:
+            a, b = todo.pop()
+            if _is_text(a) and a == b:
+                same[id(a)] += 1
+            todo += _matching(a, b, known)[1]
     found: Counter = Counter()
+    if not others:
+        return found
 
     def count(node: list, path: str) -> int:
         if _is_text(node):
-            return 0 if id(node) in same else node[1]
+            return 0 if 2 * same[id(node)] >= len(others) else node[1]
         path = f"{path}/{node[0]}" if path or node[0] else ""
         n = sum(count(child, path) for child in node[1:])
         # The element of a single text is a slot's, not the content's, unless its tag says so.
@@ -188,8 +203,8 @@ def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found: Counter = Counter()
-        for host, tree, reference in zip(*[batch[x].to_pylist() for x in ("host", "tree", "reference")], strict=True):
-            for path, n in slots(json.loads(tree), json.loads(reference)).items():
+        for host, tree, references in zip(*[batch[x].to_pylist() for x in ("host", "tree", "references")], strict=True):
+            for path, n in slots(json.loads(tree), [json.loads(x) for x in references]).items():
                 found[host, path] += n
         rows = [(host, path, n) for (host, path), n in found.items()]
         yield pa.record_batch([pa.array([x[i] for x in rows], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int64()))], ["host", "path", "chars"])
@@ -198,8 +213,12 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def content_elements(pages: DataFrame) -> DataFrame:
     """The path of the content element of each ``host``, from its pages' ``html``; none where no text differs."""
     trees = saved(pages.select("host", "html").mapInArrow(_trees, "host string, tree string"), "trees")
-    first = F.min(F.struct(F.xxhash64("tree"), "tree"))["tree"]
-    references = saved(trees.groupBy("host").agg(first.alias("reference")), "references")
+    digest = F.xxhash64("tree")
+    # The first tree of each of several parts, so that no task ever holds all trees of a host.
+    parts = 4 * REFERENCES
+    firsts = F.array(*[F.min(F.when(F.pmod(digest, F.lit(parts)) == i, F.struct(digest.alias("digest"), "tree"))) for i in range(parts)])
+    chosen = F.slice(F.array_sort(F.array_compact(firsts)), 1, REFERENCES)["tree"]
+    references = saved(trees.groupBy("host").agg(chosen.alias("references")), "references")
     found = trees.join(references, "host").mapInArrow(_slots, "host string, path string, chars long").groupBy("host", "path").agg(F.sum("chars").alias("chars"))
     most = F.max("chars").over(Window.partitionBy("host"))
     large = found.withColumn("most", most).where(F.col("chars") >= MIN_SHARE * F.col("most"))

@@ -249,3 +249,12 @@ def test_sections_named_after_their_headings_stay():
     out = ["class='box ad'", "class=Comments", "role=navigation"]
     page = "<article>" + "".join(f"<section {x}><p>{i}</section>" for i, x in enumerate([*kept, *out])) + "</article>"
     assert main_text(page, None).split() == [str(i) for i in range(len(kept))]
+
+
+def test_an_error_page_does_not_spoil_what_its_host_teaches(spark):
+    # Made-up hosts with long constant text around the stories, and one error page each.
+    site = "<div class=top><p>The name of this site and what it is about</p><p>All that is written here stays the same</p></div>"
+    story = lambda h, i: f"<body>{site}<div class=story><h1>Story {i} of {h}</h1><p>What happened in {i * 7 + h}</p></div>"
+    rows = [(10 * h + i, f"http://h{h}.example/{i}", story(h, i) if i else f"<body><p>Error {h}") for h in range(20) for i in range(7)]
+    found = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found if r.page_id % 10} == {10 * h + i: f"Story {i} of {h}\nWhat happened in {i * 7 + h}" for h in range(20) for i in range(1, 7)}
