@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plcgrid.llm import language
 from plcgrid.llm.contamination import contamination
+from plcgrid.llm.fill_in_middle import fill_in_middle, with_restored
 from plcgrid.llm.licenses import license_spans
 from plcgrid.llm.mixing import mixture
 from plcgrid.llm.near_duplicates import near_duplicate_groups
 from plcgrid.llm.page_text import page_texts
 from plcgrid.llm.quality import quality_verdicts
+from plcgrid.llm.resampling import importance_ranks
 from plcgrid.llm.sharding import interleaved_shards
 from plcgrid.llm.toxicity import held_out, toxicity_scores, train
 from plcgrid.llm.urls import ALLOW, BLOCK, url_verdicts
@@ -98,3 +101,23 @@ def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = page_texts(read_parquet_table(spark, sf_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_identification(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, by a network that a fifth of the documents is held out from."""
+    docs = read_parquet_table(spark, sf_dir, "documents")
+    apart = held_out(F.col("doc_id"))
+    found = language.languages(docs, language.train(docs.where(~apart)))
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
+def importance_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Likeness of every document to the benchmark's texts, and the rank of the tenth that is drawn by it."""
+    return importance_ranks(*[read_parquet_table(spark, sf_dir, name) for name in ("documents", "benchmark")])
+
+
+def fill_in_middle_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text, and of the text read back from it."""
+    made = with_restored(fill_in_middle(read_parquet_table(spark, sf_dir, "documents")))
+    digest = lambda name: F.sha2(F.col(name), 256).alias(f"{name}_sha256")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest("output"), digest("restored"))
