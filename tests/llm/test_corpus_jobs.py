@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import combinations
 from math import ceil, comb
 
 import pytest
@@ -17,7 +18,7 @@ from plcgrid.llm.contamination import contamination, without_contaminated
 from plcgrid.llm.licenses import license_spans
 from plcgrid.llm.mixing import mixed, mixture
 from plcgrid.llm.near_duplicates import BAND_ROWS, MAX_MISSES, band_count, min_agreement, near_duplicate_groups, without_near_duplicates
-from plcgrid.llm.page_text import main_text, page_texts
+from plcgrid.llm.page_text import heaviest_in_order, main_text, page_texts
 from plcgrid.llm.quality import quality_verdicts
 from plcgrid.llm.sharding import interleaved_shards
 from plcgrid.llm.text_statistics import text_statistics
@@ -245,12 +246,44 @@ def test_an_article_around_the_learned_element_is_taken_whole(spark):
 
 def test_sections_named_after_their_headings_stay():
     # Made-up parts of an article; only whole class names and roles mark what is left out.
-    kept = ["id=related-work", "id=search-algorithms", "id=social-history", "id=comments", "class='ad-hoc'", "class=navy", "class='notice'"]
-    out = ["class='box ad'", "class=Comments", "role=navigation"]
+    kept = ["id=related-work", "id=search-algorithms", "id=social-history", "class='ad-hoc'", "class=navy", "class=post-comment-culture"]
+    out = ["class='box ad'", "class=Comments", "role=navigation", "class='notice'", "id=comments", "class=comments-area", "class='x cookie-notice'", "class=newsletter_signup"]
     page = "<article>" + "".join(f"<section {x}><p>{i}</section>" for i, x in enumerate([*kept, *out])) + "</article>"
     assert main_text(page, None).split() == [str(i) for i in range(len(kept))]
 
 
+def test_titles_and_leads_beside_the_story_stay_and_changing_sidebars_go(spark):
+    # Made-up pages: title, author and lead stand in front of the story's element, cards and links around them.
+    story = lambda i: "".join(f"<p>Paragraph {k} of story {i} goes on</p>" for k in range(6))
+    side = lambda i: f"<div class=side><h3>More</h3><p>Card {i * 3}</p></div>"
+    page = lambda i: f"<body>{side(i)}<div class=head><h1>Title {i}</h1><p>By author {i}</p></div><p class=lead>Lead {i}</p><div class=story>{story(i)}</div>{side(i + 1)}"
+    text = lambda i: "\n".join([f"Title {i}", f"By author {i}", f"Lead {i}", *[f"Paragraph {k} of story {i} goes on" for k in range(6)]])
+    assert _texts_of_one_host(spark, [page(i) for i in range(6)]) == [text(i) for i in range(6)]
+
+
+def test_very_long_and_deeply_nested_pages_are_taken_whole(spark):
+    # Made-up pages of 10,000 nested elements, 20,000 paragraphs and 10,000 unclosed or stray tags.
+    story = lambda i: f"<div class=top>Site</div><div class=story><h1>Story {i}</h1><p>Text of {i}</p></div>"
+    deep = "<div>" * 10_000 + "in" + "<p>out</div>" * 10_000
+    long = "<div class=story>" + "".join(f"<p>Number {k}" for k in range(20_000)) + "</div>"
+    stray = "<b><i>" * 5_000 + "<div>x</em></div>" * 10_000
+    texts = _texts_of_one_host(spark, [*map(story, range(6)), deep, long, stray])
+    assert texts[:6] == [f"Story {i}\nText of {i}" for i in range(6)]
+    assert texts[6] == "\n".join(["in", *["out"] * 10_000])
+    assert texts[7] == "\n".join(f"Number {k}" for k in range(20_000))
+    assert texts[8] == "\n".join(["x"] * 10_000)
+
+
+def test_items_in_order_have_the_largest_total():
+    rng = random.Random(1)
+    for _ in range(500):
+        places, weights = rng.sample(range(9), 6), [rng.randint(1, 5) for _ in range(6)]
+        rising = [c for k in range(7) for c in combinations(range(6), k) if all(places[a] < places[b] for a, b in zip(c, c[1:]))]
+        total, items = heaviest_in_order(places, weights)
+        assert tuple(items) in rising
+        assert total == sum(weights[i] for i in items) == max(sum(weights[i] for i in c) for c in rising)
+
+
 def test_an_error_page_does_not_spoil_what_its_host_teaches(spark):
     # Made-up hosts with long constant text around the stories, and one error page each.
     site = "<div class=top><p>The name of this site and what it is about</p><p>All that is written here stays the same</p></div>"
