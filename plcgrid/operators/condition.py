@@ -121,3 +121,48 @@ def sensor_correlation(buckets: DataFrame, min_buckets: int = 30) -> DataFrame:
         "buckets",
         correlation.alias("correlation"),
     )
+
+
+def alarm_sequences(buckets: DataFrame, limit_seconds: int = 900) -> DataFrame:
+    """Trips: a sensor's outlier, then a digital input going to 0, then one going to 1, within ``limit_seconds``.
+
+    An input's first state is no event, as nothing changed. Alarms are tried in
+    time order, and none that falls into an earlier sequence starts another.
+    Both next events of every alarm come from running minima over the
+    controller's events, which are few. Only alarms whose sequences overlap
+    are then gone through one by one; they are at most one per bucket of time.
+    """
+    where = ("site_name", "plc_name")
+    events_of = lambda rows, at, kind: rows.select(*where, epoch_seconds(at).alias("t"), F.lit(kind).alias("kind"))
+    alarms = events_of(sensor_outliers(buckets).where("reading_type != 'D1'"), "round_ts", "alarm").distinct()
+    series = Window.partitionBy(*KEY)
+    changes = digital_state_intervals(buckets.where("reading_type = 'D1'")).withColumn("_first", F.min("started_at").over(series))
+    changes = changes.where("started_at > _first")
+    events = alarms
+    for state, kind in ((0, "off"), (1, "on")):
+        events = events.unionByName(events_of(changes.where(F.col("state") == state), "started_at", kind))
+    events = events.where(F.col("site_name").isNotNull() & F.col("plc_name").isNotNull())
+
+    # In falling time, the frame holds everything strictly later.
+    later = Window.partitionBy(*where).orderBy(-F.col("t")).rangeBetween(Window.unboundedPreceding, -1)
+    following = events.withColumn("on", F.min(F.when(F.col("kind") == "on", F.col("t"))).over(later))
+    trip = F.min(F.when(F.col("kind") == "off", F.struct(F.col("t").alias("off"), "on"))).over(later)
+    trips = following.withColumn("trip", trip).where("kind = 'alarm'").select(*where, "t", "trip.off", "trip.on")
+    trips = trips.where(F.col("on") - F.col("t") <= limit_seconds)
+
+    in_time = Window.partitionBy(*where).orderBy("t")
+    ended = F.max("on").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.sum(F.when(F.col("t") <= F.col("_ended"), 0).otherwise(1)).over(in_time)
+    overlapping = trips.withColumn("_ended", ended).withColumn("_group", apart).groupBy(*where, "_group")
+    found = overlapping.agg(F.array_sort(F.collect_list(F.struct("t", "off", "on"))).alias("trips"))
+    none = F.slice("trips", 1, 0)
+    free = lambda taken, x: (F.size(taken) == 0) | (x["t"] > F.get(taken, F.size(taken) - 1)["on"])
+    taken = F.aggregate("trips", none, lambda taken, x: F.when(free(taken, x), F.array_append(taken, x)).otherwise(taken))
+    moment = lambda name: F.timestamp_seconds(F.col(f"x.{name}"))
+    return found.select(*where, F.explode(taken).alias("x")).select(
+        *where,
+        moment("t").alias("alarm_at"),
+        moment("off").alias("off_at"),
+        moment("on").alias("on_at"),
+        (F.col("x.on") - F.col("x.t")).alias("seconds"),
+    )

@@ -441,6 +441,75 @@ FROM scored WHERE series_stddev > 0 AND abs(avg_value - series_mean) > 3 * serie
 """
 )
 
+RUNNING_PERIODS_SQL = _with(
+    f"""
+, marked AS (
+  SELECT *, coalesce(epoch(reading_date) - epoch(lag(reading_date) OVER w) > 600, TRUE)::INTEGER AS starts
+  FROM kept WINDOW w AS (PARTITION BY plc_name ORDER BY reading_date)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY plc_name ORDER BY reading_date RANGE UNBOUNDED PRECEDING) AS period FROM marked
+)
+SELECT plc_name, min(reading_date) AS started_at, max(reading_date) AS ended_at,
+       (epoch(max(reading_date)) - epoch(min(reading_date)))::BIGINT AS seconds,
+       count(*) AS readings, count(DISTINCT ({_KEY})) AS series
+FROM numbered GROUP BY plc_name, period
+"""
+)
+
+# Missing texts sort before all others, so they are compared as '' and others with a letter in front.
+STATE_AT_READING_SQL = _with(
+    f"""
+, states AS (
+  SELECT site_name AS site, plc_name AS plc, reading_date AS state_at,
+         max((coalesce('x' || sub_system_name, ''), coalesce('x' || reading_attribute, ''), value_int)) AS best
+  FROM kept WHERE reading_type = 'D1' AND value_int IS NOT NULL GROUP BY ALL
+)
+SELECT {_KEY}, reading_date, value, best[3] AS state, state_at,
+       CASE WHEN best[1] <> '' THEN best[1][2:] END AS state_sub_system_name,
+       CASE WHEN best[2] <> '' THEN best[2][2:] END AS state_attribute
+FROM (SELECT * FROM kept WHERE reading_type <> 'D1') r
+ASOF LEFT JOIN states s ON r.site_name = s.site AND r.plc_name = s.plc AND r.reading_date >= s.state_at
+"""
+)
+
+# Alarms are gone through in time order: each step takes a controller's first trip after the last one's end.
+ALARM_SEQUENCES_SQL = "WITH RECURSIVE" + _with(
+    f"""
+, {_VALUED},
+outliers AS (
+  SELECT DISTINCT site_name, plc_name, round_ts AS alarm_at
+  FROM (SELECT *, avg(avg_value) OVER w AS m, stddev_samp(avg_value) OVER w AS s FROM valued WINDOW w AS (PARTITION BY {_KEY}))
+  WHERE s > 0 AND abs(avg_value - m) > 3 * s AND reading_type <> 'D1'
+),
+changes AS (
+  SELECT site_name, plc_name, round_ts AS at, avg_value AS state
+  FROM (SELECT *, lag(avg_value) OVER (PARTITION BY {_KEY} ORDER BY round_ts) AS before FROM valued WHERE reading_type = 'D1')
+  WHERE before <> avg_value AND avg_value IN (0, 1)
+),
+offs AS (
+  SELECT a.*, min(c.at) AS off_at FROM outliers a JOIN changes c
+  ON a.site_name = c.site_name AND a.plc_name = c.plc_name AND c.state = 0 AND c.at > a.alarm_at GROUP BY ALL
+),
+trips AS (
+  SELECT a.*, min(c.at) AS on_at FROM offs a JOIN changes c
+  ON a.site_name = c.site_name AND a.plc_name = c.plc_name AND c.state = 1 AND c.at > a.off_at GROUP BY ALL
+  HAVING min(c.at) <= a.alarm_at + INTERVAL 15 MINUTE
+),
+taken AS (
+  SELECT site_name, plc_name, min((alarm_at, off_at, on_at)) AS x FROM trips GROUP BY ALL
+  UNION ALL
+  SELECT site_name, plc_name, x FROM (
+    SELECT t.site_name, t.plc_name, min((t.alarm_at, t.off_at, t.on_at)) AS x
+    FROM taken JOIN trips t ON t.site_name = taken.site_name AND t.plc_name = taken.plc_name AND t.alarm_at > taken.x[3]
+    GROUP BY ALL
+  )
+)
+SELECT site_name, plc_name, x[1] AS alarm_at, x[2] AS off_at, x[3] AS on_at, (epoch(x[3]) - epoch(x[1]))::BIGINT AS seconds
+FROM taken
+"""
+).strip().removeprefix("WITH")
+
 # Missing parts sort before all texts, so they are compared as '' and others with a letter in front.
 _SENSOR_ORDER = ", ".join(
     f"coalesce('x' || {{0}}.{c}, '')" for c in ("sub_system_name", "reading_type", "reading_attribute")
@@ -547,5 +616,8 @@ STATEMENTS = {
     "scan_repartition": SCAN_REPARTITION_SQL,
     "digital_state_intervals": DIGITAL_STATE_INTERVALS_SQL,
     "sensor_correlation": SENSOR_CORRELATION_SQL,
+    "running_periods": RUNNING_PERIODS_SQL,
+    "state_at_reading": STATE_AT_READING_SQL,
+    "alarm_sequences": ALARM_SEQUENCES_SQL,
     "series_restatement": SERIES_RESTATEMENT_SQL,
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plcgrid.operators import condition, enrich, landings, quality, readings, reports, resample
+from plcgrid.operators import activity, condition, enrich, landings, quality, readings, reports, resample
 from plcgrid.plans.pipeline import resample_readings, sensor_pipeline, series_buckets, valued_buckets
 from plcgrid.session import use_utc
 from plcgrid.sources.csv import read_parquet_table
@@ -271,6 +271,24 @@ def sensor_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return condition.sensor_correlation(valued_buckets(_raw(spark, folder)))
 
 
+def alarm_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips: an outlier, then an input switched off and one switched on, within 15 minutes."""
+    return condition.alarm_sequences(valued_buckets(_raw(spark, folder)))
+
+
+# --- activity ------------------------------------------------------------------------
+
+
+def running_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """When each controller was sending, cut by silences of more than 10 minutes."""
+    return activity.running_periods(_raw(spark, folder))
+
+
+def state_at_reading(spark: SparkSession, folder: str) -> DataFrame:
+    """Every analog reading with the latest digital state of its controller."""
+    return activity.state_at_reading(_raw(spark, folder))
+
+
 # --- late readings ---------------------------------------------------------------
 
 
