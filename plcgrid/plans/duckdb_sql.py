@@ -569,6 +569,27 @@ SELECT landed_at, count(*) AS rows, count(lag) AS late_rows, max(lag) AS max_lag
 FROM lags GROUP BY landed_at
 """
 
+STREAM_BUCKET_MEANS_SQL = f"""
+WITH timed AS (
+  SELECT landed_at, value, {_parse_time('time')} AS read_at, {_PARTS} AS parts
+  FROM landed_readings WHERE name IS NOT NULL AND value IS NOT NULL
+),
+kept AS (
+  SELECT landed_at, read_at, {_floor('read_at', 5)} AS round_ts, {_SPLIT}, TRY_CAST(split_part(value, '.', 1) AS INTEGER) AS value_int
+  FROM timed WHERE read_at IS NOT NULL AND parts[4] IN {_INPUT_TYPES} AND regexp_full_match(value, '{_NUMERIC}')
+),
+known AS (
+  SELECT landed_at, max(max(read_at)) OVER (ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM kept GROUP BY landed_at
+)
+SELECT {_KEY}, round_ts,
+       CASE WHEN count(value_int) = 0 THEN 0 ELSE (sum(value_int::BIGINT) // count(value_int))::INTEGER END AS avg_value,
+       count(*) AS readings
+FROM kept JOIN known USING (landed_at)
+WHERE newest IS NULL OR round_ts + INTERVAL 5 SECOND > newest - INTERVAL 1 HOUR
+GROUP BY ALL
+"""
+
 # Query name -> SQL statement.
 STATEMENTS = {
     "enriched_sensor_series": ENRICHED_SENSOR_SERIES_SQL,

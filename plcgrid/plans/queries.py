@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plcgrid.operators import activity, condition, enrich, landings, quality, readings, reports, resample
+from plcgrid.operators import activity, condition, enrich, landings, quality, readings, reports, resample, shapes
 from plcgrid.plans.pipeline import resample_readings, sensor_pipeline, series_buckets, valued_buckets
 from plcgrid.session import use_utc
 from plcgrid.sources.csv import read_parquet_table
@@ -276,6 +276,16 @@ def alarm_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return condition.alarm_sequences(valued_buckets(_raw(spark, folder)))
 
 
+def level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Moments when a sensor's level changed lastingly."""
+    return shapes.level_shifts(valued_buckets(_raw(spark, folder)))
+
+
+def chart_points(spark: SparkSession, folder: str) -> DataFrame:
+    """At most 200 points of every series that keep its shape and extremes."""
+    return shapes.chart_points(_buckets(spark, folder))
+
+
 # --- activity ------------------------------------------------------------------------
 
 
