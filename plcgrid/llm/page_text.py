@@ -319,8 +319,8 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def content_elements(pages: DataFrame) -> DataFrame:
     """Per ``host``, the paths of its content ``element`` and of its ``title``, from its pages' ``html``; null where no text differs."""
     tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Trees are small but take long to align, so they are dealt to all tasks by what they hold.
-    trees = saved(pages.select("host", "html").mapInArrow(_trees, "host string, tree string").repartition(tasks, F.xxhash64("tree")), "trees")
+    # Trees are small but take long to align, so they are dealt evenly to all tasks.
+    trees = saved(pages.select("host", "html").mapInArrow(_trees, "host string, tree string").repartition(tasks), "trees")
     digest = F.xxhash64("tree")
     # The first tree of each of several parts, so that no task ever holds all trees of a host.
     parts = 4 * REFERENCES
