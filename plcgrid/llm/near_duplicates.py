@@ -193,6 +193,13 @@ def _rest(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -
     return dealt.groupBy("bucket", "lo", "hi").applyInPandas(lambda block: _joining_links(block, percent), "a long, b long")
 
 
+def _once(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``rows`` with those of the ``repeated`` ids made distinct; the others aren't shuffled."""
+    if repeated.isEmpty():
+        return rows
+    return rows.join(repeated, "doc_id", "left_anti").unionByName(rows.join(repeated, "doc_id", "left_semi").distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The group of near duplicates, from ``percent`` per cent similarity, that each row of ``docs`` belongs to.
 
@@ -209,12 +216,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     classes = prints.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("node")).where("node is not null")
     classes = saved(classes, "classes")
 
-    firsts = prints.join(classes.select("digest", F.col("node").alias("doc_id")), ["digest", "doc_id"], "left_semi")
+    # Rows that repeat an id are compared once, or each pair of them would be a link.
+    repeated = saved_keys(prints.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    firsts = _once(prints.join(classes.select("digest", F.col("node").alias("doc_id")), ["digest", "doc_id"], "left_semi"), repeated)
     banded = saved(firsts.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket")), "bands")
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("_last"), F.count("node").alias("size"))
     members = saved(banded.join(buckets.where("pivot < _last").drop("_last"), "bucket"), "members")
     wanted = saved_keys(members.select(F.col("node").alias("doc_id")).distinct(), "wanted")
-    compared = texts.join(wanted, "doc_id", "left_semi")
+    compared = _once(texts.join(wanted, "doc_id", "left_semi"), repeated)
     sets = saved(compared.mapInArrow(lambda batches: _sets(batches, n_bands), "node long, signature array<int>, shingles array<long>"), "sets")
 
     links = _confirmed(members.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, percent)
@@ -239,7 +248,8 @@ def without_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFram
     dropped = saved_keys(ids.where("not kept").select("doc_id"), "dropped")
     repeated = saved_keys(ids.where("kept and rows > 1").select("doc_id"), "repeated")
     found = docs.join(dropped, "doc_id", "left_anti")
-    same = Window.partitionBy("doc_id", "_text").orderBy("_text")
-    several = found.join(repeated, "doc_id", "left_semi").withColumn("_text", F.md5(F.col("text").cast("string")))
-    several = several.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(*docs.columns)
+    several = found.join(repeated, "doc_id", "left_semi")
+    several = several.select(F.struct(*[several[c] for c in docs.columns]).alias("row"), F.md5(several["text"].cast("string")).alias("digest"))
+    same = Window.partitionBy("row.doc_id", "digest").orderBy("digest")
+    several = several.withColumn("copy", F.row_number().over(same)).where("copy = 1").select("row.*")
     return found.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(several)
