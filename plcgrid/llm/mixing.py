@@ -2,21 +2,24 @@
 
 Each source has a target, in words. Among all rates at which documents could
 be taken so that every target is met, entropy balancing picks those that
-change the corpus least, measured over its words. They have the form
-exp(multiplier of the source), and the multipliers solve a convex dual, whose
-coordinates Newton's method finds from each source's totals. The rates are
-rounded into whole copies: from the longest documents to the shortest, each
-length makes up for what rounding left over so far. What is left in the end is
-small unless one document makes up much of its source: as only whole copies are
-taken, up to half its length can remain.
+change the corpus least. A change to a document counts in proportion to its
+words, divided by the logarithm of their number, so long documents give way a
+little more than short ones. The rates then have the form exp(multiplier of
+the source * log(1 + words)), up to a limit. The multipliers solve a convex
+dual problem by Newton's method. Each of its steps sums up the whole corpus in
+parallel, and they end when all targets are met.
+
+Rates are rounded into whole copies along each source's documents from long to
+short: a document gets what the running sum of the rates gains there, rounded.
+The words taken then miss the target by half the longest document at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plcgrid.llm.ranking import Ranks, shuffled, text_key
+from plcgrid.llm.ranking import Ranks, row_values, shuffled, text_key
 from plcgrid.llm.storage import saved
 
 # Weights that sources take in turn, ordered by name with null last.
@@ -24,7 +27,12 @@ WEIGHTS = (5, 2, 1)
 
 # The most often that a source, and a document, is taken.
 MAX_COPIES = 3
-NEWTON_STEPS = 50
+
+# The share of its target by which a source's words may miss it before rounding.
+TOLERANCE = 1e-9
+
+# Multipliers lie between these: at the lower one hardly a word is taken, at the higher one every document with a word reaches the limit.
+LOWEST, HIGHEST = -64.0, 2.0
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -52,30 +60,47 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return levels.select("source", "source_size", F.least(limit.cast("double"), common * F.col("weight")).alias("target"))
 
 
+def _rate(multiplier: str) -> Column:
+    """How often a document of ``size`` words is taken; one without words is taken once."""
+    return F.least(F.exp(F.col(multiplier) * F.log1p("size")), F.lit(float(MAX_COPIES)))
+
+
+def multipliers(lengths: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add each source's ``multiplier`` to ``targets``; ``lengths`` counts documents (``n``) by ``source`` and ``size``.
+
+    A Newton step on the logarithm of the words taken that would leave the
+    interval in which the solution lies is replaced by halving the interval.
+    """
+    full = F.col("target") >= MAX_COPIES * F.col("source_size")
+    start = F.when(full, HIGHEST).otherwise(0.0)
+    state = targets.withColumns({"multiplier": start, "low": F.lit(LOWEST), "high": F.lit(HIGHEST)})
+    words, rate = F.col("n") * F.col("size"), _rate("multiplier")
+    error = F.col("taken") / F.greatest("target", F.lit(1.0)) - F.when(F.col("target") > 0, 1.0).otherwise(0.0)
+    m, low, high = F.col("multiplier"), F.col("low"), F.col("high")
+    step = m - F.log(F.col("taken") / F.col("target")) * F.try_divide("taken", "slope")
+    while True:
+        state = saved(state, "multipliers")
+        sums = lengths.join(state.select("source", "multiplier"), "source").groupBy("source").agg(
+            F.sum(words * rate).alias("taken"), F.sum(F.when(rate < MAX_COPIES, words * rate * F.log1p("size")).otherwise(0.0)).alias("slope")
+        )
+        tried = saved(state.join(sums, "source").withColumn("error", error), "tried")
+        if (tried.agg(F.max(F.abs("error"))).first()[0] or 0.0) <= TOLERANCE:
+            return state.drop("low", "high")
+        tried = tried.withColumns({"low": F.when(F.col("error") < 0, m).otherwise(low), "high": F.when(F.col("error") > 0, m).otherwise(high)})
+        inside = (step > low) & (step < high)
+        moved = F.when(F.abs("error") <= TOLERANCE, m).when(inside, step).otherwise((low + high) / 2)
+        state = tried.withColumn("multiplier", moved).select(*state.columns)
+
+
 def _copies_by_size(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """How many copies the documents of each source and size get together."""
-    lengths = sizes.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
-    sorted_lengths = F.sort_array(F.collect_list(F.struct("size", "n")), asc=False)
-    solved = lengths.groupBy("source").agg(sorted_lengths.alias("lengths")).join(targets, "source")
-
-    taken = lambda m: F.col("source_size") * F.exp(m)
-    newton = lambda m, _: m - (taken(m) - F.col("target")) / taken(m)
-    multiplier = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), newton)
-    rate = F.when(F.col("source_size") > 0, F.least(F.exp(multiplier), F.lit(float(MAX_COPIES)))).otherwise(1.0)
-    solved = solved.withColumn("rate", rate)
-
-    def copies(state, length):
-        ideal = F.col("rate") * length["n"] + F.when(length["size"] > 0, state["left"] / length["size"]).otherwise(0.0)
-        return F.greatest(F.lit(0), F.least(F.round(ideal).cast("long"), MAX_COPIES * length["n"]))
-
-    step = lambda s, x: F.struct(
-        (s["left"] + (F.col("rate") * x["n"] - copies(s, x)) * x["size"]).alias("left"),
-        F.array_append(s["copies"], copies(s, x)).alias("copies"),
-    )
-    start = F.struct(F.lit(0.0).alias("left"), F.array().cast("array<bigint>").alias("copies"))
-    dealt = solved.withColumn("copies", F.aggregate("lengths", start, step, lambda s: s["copies"]))
-    each = dealt.select("source", "source_size", "target", F.explode(F.arrays_zip("lengths", "copies")).alias("x"))
-    return each.select("source", F.col("x.lengths.size").alias("size"), "source_size", "target", F.col("x.lengths.n").alias("n"), F.col("x.copies").alias("copies"))
+    lengths = saved(sizes.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "lengths")
+    solved = lengths.join(multipliers(lengths, saved(targets, "targets")), "source")
+    falling = Window.partitionBy("source").orderBy(F.desc("size"))
+    upto = F.round(F.sum(F.col("n") * _rate("multiplier")).over(falling.rowsBetween(Window.unboundedPreceding, Window.currentRow))).cast("long")
+    summed = solved.withColumn("upto", upto)
+    copies = F.col("upto") - F.coalesce(F.lag("upto").over(falling), F.lit(0))
+    return summed.select("source", "size", "source_size", "target", "n", F.least(copies, MAX_COPIES * F.col("n")).alias("copies"))
 
 
 def mixture(docs: DataFrame, source: str = "source", seed: int = 11) -> DataFrame:
@@ -86,7 +111,7 @@ def mixture(docs: DataFrame, source: str = "source", seed: int = 11) -> DataFram
     the row. The result is the same in every run and for any input order.
     """
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text_key(source).alias("source"), size.alias("size"), shuffled(seed, *docs.columns).alias("u"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text_key(source).alias("source"), size.alias("size"), shuffled(seed, *row_values(docs)).alias("u"))
     slim = saved(rows.select("source", "size", "u"), "sizes")
     copies = saved(_copies_by_size(slim, source_targets(slim)), "copies")
 

@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from plcgrid.llm.storage import saved
 
 
-def shuffled(seed: int, *columns: str) -> Column:
+def row_values(rows: DataFrame) -> list[Column]:
+    """All columns, to be hashed; maps, which Spark doesn't hash, as JSON text."""
+    return [F.to_json(F.struct(rows[name])) if "map<" in kind else rows[name] for name, kind in rows.dtypes]
+
+
+def shuffled(seed: int, *columns: str | Column) -> Column:
     """A position from 0 to 1 that depends on the seed and the columns' values only."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) * F.lit(2.0**-53)
 

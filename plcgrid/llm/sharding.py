@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plcgrid.llm.ranking import Ranks, shuffled, text_key
+from plcgrid.llm.ranking import Ranks, row_values, shuffled, text_key
 
 
 def interleaved_shards(docs: DataFrame, shards: int, source: str = "source", seed: int = 7) -> DataFrame:
@@ -26,7 +26,7 @@ def interleaved_shards(docs: DataFrame, shards: int, source: str = "source", see
         raise ValueError("shards must be positive")
     docs = docs.drop("shard", "slot")
     n_rows = docs.count()
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text_key(source).alias("source"), shuffled(seed, *docs.columns).alias("u"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text_key(source).alias("source"), shuffled(seed, *row_values(docs)).alias("u"))
     slim = rows.select("source", "u")
     within = Ranks(slim, "source", "u", n_rows)
 

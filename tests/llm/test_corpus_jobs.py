@@ -16,7 +16,7 @@ from plcgrid.llm.chat import chat_digests, format_chats, parse_chat
 from plcgrid.llm.components import components
 from plcgrid.llm.contamination import contamination, without_contaminated
 from plcgrid.llm.licenses import license_spans
-from plcgrid.llm.mixing import mixed, mixture
+from plcgrid.llm.mixing import mixed, mixture, multipliers
 from plcgrid.llm.near_duplicates import BAND_ROWS, MAX_MISSES, band_count, min_agreement, near_duplicate_groups, without_near_duplicates
 from plcgrid.llm.page_text import heaviest_in_order, main_text, page_texts
 from plcgrid.llm.quality import quality_verdicts
@@ -200,6 +200,37 @@ def test_mixture_meets_targets(docs):
     assert mixture(docs.limit(0)).count() == 0
 
 
+def test_rates_are_tilted_by_length_and_meet_targets(spark):
+    rng = random.Random(4)
+    sizes = {"=a": [rng.randint(0, 3000) for _ in range(400)], "=b": [7] * 50, "": [0, 0], "=c": [1, 2, 90_000], "=d": [5, 50, 500, 5000]}
+    goal = {"=a": 0.3, "=b": 1.0, "": 0.0, "=c": 3.0, "=d": 2.9}
+    lengths = spark.createDataFrame([(s, n, k) for s, own in sizes.items() for n, k in Counter(own).items()], "source string, size long, n long")
+    targets = spark.createDataFrame([(s, sum(own), goal[s] * sum(own)) for s, own in sizes.items()], "source string, source_size long, target double")
+    for r in multipliers(lengths, targets).collect():
+        rates = [min(3.0, (1 + n) ** r.multiplier) for n in sizes[r.source]]
+        assert sum(x * n for x, n in zip(rates, sizes[r.source])) == pytest.approx(r.target, rel=1e-8)
+        if r.source == "=a":
+            assert len(set(rates)) > 100
+    assert multipliers(lengths.limit(0), targets.limit(0)).count() == 0
+
+
+def test_rows_with_maps_are_mixed_and_sharded(spark):
+    rows = [(i, "word " * (i % 5), None, {"k": i}, [{"k": i}]) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, extra map<string,int>, more array<map<string,int>>")
+    assert mixed(docs).dtypes == docs.dtypes and mixed(docs).count() > 0
+    assert interleaved_shards(docs, 4).count() == 30
+
+
+def test_repeated_rows_are_compared_once(spark):
+    rng = random.Random(2)
+    words = [rng.choice(VOCABULARY) + str(i) for i in range(200)]
+    pair = [(1, " ".join(words), "a", 1), (2, " ".join([*words[:199], "end"]), "b", 2)]
+    # "_text" and "_copy" clash with names that a job might use.
+    docs = spark.createDataFrame([*pair * 1000, (3, "other", "c", 3)], "doc_id long, text string, _text string, _copy int")
+    assert {(r.doc_id, r.component_id) for r in near_duplicate_groups(docs).collect()} == {(1, 1), (2, 1), (3, 3)}
+    assert sorted(map(tuple, without_near_duplicates(docs).collect())) == [pair[0], (3, "other", "c", 3)]
+
+
 def test_url_rules(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("a.example.org", "/es/", "allow")]
     urls = {"http://x.Example.ORG/es/1?q": "block", "http://a.example.org/es/": "allow", "https://notexample.org/es/": "allow", "ftp://example.org": "allow", "nothing": "allow", None: "allow", "http://org/#x": "allow"}
