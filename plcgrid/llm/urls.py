@@ -56,6 +56,7 @@ class Rules:
         self.digests, self.ends, self.lengths = raw[8 : 8 + 24 * n].view(np.uint64).reshape(3, n)
         self.blocks, self.texts = raw[8 + 24 * n : 8 + 25 * n], raw[8 + 25 * n :]
         self.path_lengths = np.unique(self.lengths).tolist()
+        self.longest_host = int((np.diff(self.ends, prepend=np.uint64(0)) - self.lengths).max(initial=0))
 
     def find(self, texts: list[bytes], path_lengths: list[int]) -> np.ndarray:
         """The place of each rule text, with so many bytes of path; -1 if there is no such rule."""
@@ -100,13 +101,17 @@ def url_verdicts(pages: DataFrame, rules: Iterable[tuple[str, str, str]]) -> Dat
         for batch in batches:
             row, texts, lengths = [], [], []
             for i, (host, path) in enumerate(zip(batch["host"].to_pylist(), batch["path"].to_pylist(), strict=True)):
-                start = path.encode()
+                start, host = path.encode(), host.encode()
+                if len(host) > known.longest_host:
+                    # No rule fits a longer part of the host than this.
+                    dot = host.find(b".", len(host) - known.longest_host - 1)
+                    host = host[dot + 1 :] if dot >= 0 else b""
                 while host:
                     fits = [n for n in known.path_lengths if n <= len(start)]
                     row += [i] * len(fits)
-                    texts += [host.encode() + start[:n] for n in fits]
+                    texts += [host + start[:n] for n in fits]
                     lengths += fits
-                    host = host.partition(".")[2]
+                    host = host.partition(b".")[2]
             best: dict[int, tuple[int, int, int]] = {}
             places = known.find(texts, lengths)
             for j in np.flatnonzero(places >= 0):

@@ -240,6 +240,23 @@ def test_url_rules(spark):
     assert [r.rule for r in found] == ["example.org/es/", "a.example.org/es/", "org/", None, None, None, "org/"]
 
 
+def test_url_rules_equal_a_plain_search(spark):
+    rng = random.Random(7)
+    hosts = lambda: ".".join(rng.choices(["a", "b", "é", "org"], k=rng.randint(1, 4)))
+    paths = lambda: "/" + "/".join(rng.choices(["x", "y", "é"], k=rng.randint(0, 3)))
+    rules = {(hosts(), paths()): rng.choice(["allow", "block"]) for _ in range(60)}
+    places = [(hosts(), paths()) for _ in range(300)] + [("a." * 100_000 + host, path) for host, path in [*rules][:3]]
+    pages = spark.createDataFrame([(i, f"http://{host}{path}?q") for i, (host, path) in enumerate(places)], "page_id long, url string")
+    found = {r.page_id: r for r in url_verdicts(pages, [(*rule, verdict) for rule, verdict in rules.items()]).collect()}
+    for i, (host, path) in enumerate(places):
+        fits = [r for r in rules if f".{host}".endswith(f".{r[0]}") and path.startswith(r[1])]
+        best = max(fits, key=lambda r: (len("".join(r).encode()), len(r[0].encode())), default=None)
+        assert (found[i].host, found[i].path) == (host, path)
+        assert (found[i].rule, found[i].verdict) == (("".join(best), rules[best]) if best else (None, "allow"))
+    assert url_verdicts(pages, []).where("rule is null and verdict = 'allow'").count() == len(places)
+    assert url_verdicts(pages.limit(0), []).count() == 0
+
+
 def test_pages_without_markup_for_articles(spark):
     # Made-up pages of one template, whose content element has no telling name.
     page = lambda i: f"<body><div class=top>Site name</div><div class=x1><h2>Title {i}</h2><p>Text &amp; more\n of {i}<br>end<p>Last {i * 7}</div><ul class=menu><li>Home {i}</ul><div class=y>All rights kept</div><script>x('{i}')</script>"
