@@ -11,7 +11,6 @@ from plcgrid.functions.columns import (
     INPUT_TYPES,
     KEY,
     epoch_seconds,
-    floor_time,
     is_numeric_text,
     truncate_to_int,
     with_tag_parts,
