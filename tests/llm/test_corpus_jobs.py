@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 from math import ceil, comb
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from plcgrid.llm.licenses import license_spans
 from plcgrid.llm.mixing import mixed, mixture, multipliers
 from plcgrid.llm.near_duplicates import BAND_ROWS, MAX_MISSES, band_count, min_agreement, near_duplicate_groups, without_near_duplicates
 from plcgrid.llm.page_text import heaviest_in_order, main_text, page_texts
-from plcgrid.llm.quality import quality_verdicts
+from plcgrid.llm.quality import CORE_SHARE, FEATURES, core_estimates, quality_verdicts
 from plcgrid.llm.sharding import interleaved_shards
 from plcgrid.llm.text_statistics import text_statistics
 from plcgrid.llm.toxicity import toxicity_scores, train, without_toxic
@@ -124,6 +125,33 @@ def test_quality_rejects_symbol_noise_only(spark):
     assert not any(found[i].kept for i in range(300, 307)) and found[305].base_failed
 
 
+def test_cores_have_the_smallest_determinant_of_all_subsets(spark):
+    rng = np.random.default_rng(11)
+    floor = np.diag(np.square(list(FEATURES.values())))
+    groups = {f"g{k}": rng.normal(size=(12, 5)) * (1 + np.arange(5)) for k in range(6)}
+    for k, x in enumerate(groups.values()):
+        x[: k % 4] += 25  # made-up outliers that lie close together
+    groups["alone"] = np.ones((1, 5))
+    rows = [(name, *map(float, row)) for name, x in groups.items() for row in x]
+    found = {r.group: r for r in core_estimates(spark.createDataFrame(rows, "group string, x0 double, x1 double, x2 double, x3 double, x4 double")).collect()}
+    for name, x in groups.items():
+        size = ceil(CORE_SHARE * len(x))
+        best = min(np.linalg.slogdet(np.cov(x[list(some)].T, bias=True) + floor)[1] if size > 1 else np.linalg.slogdet(floor)[1] for some in combinations(range(len(x)), size))
+        assert best - 1e-9 <= found[name].determinant <= best + 0.7, name
+        assert max(found[name].center) < 10
+
+
+def test_a_small_source_is_judged_by_its_own_documents(spark):
+    rng = random.Random(6)
+    small = [" ".join(rng.choices(VOCABULARY, k=60)) for _ in range(12)]
+    small.append(re.sub(" ", "### ", small[0]))
+    large = [re.sub(" ", "### ", " ".join(rng.choices(VOCABULARY, k=60))) for _ in range(150)]
+    rows = [(i, t, "en", "small") for i, t in enumerate(small)] + [(100 + i, t, "en", "large") for i, t in enumerate(large)]
+    table = spark.createDataFrame([*rows, (999, small[0], None, None)], "doc_id long, text string, lang string, source string")
+    assert [r.doc_id for r in quality_verdicts(table).where("not kept").collect()] == [12]
+    assert quality_verdicts(table.limit(0)).count() == 0
+
+
 def test_toxicity_learns_and_spares_clean_texts(spark):
     rng = random.Random(7)
     # Made-up words stand for insults.
