@@ -5,10 +5,13 @@ through it gives, at each word, the longest run of words up to there that
 occurs in any of them (the matching statistics). A phrase is found where such
 a run ends with it. Long runs of one notice, in order and close together, are
 chained into a span, so a notice with altered or missing words is still found.
+Where spans share words, as notices of related licences do, the one that covers
+the most words stays.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -28,19 +31,42 @@ PHRASES = {
 }
 
 # Wording of common licence notices, in lower case and without punctuation.
+# Version numbers are left out where a notice differs in nothing else.
 NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
     ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("gpl", "licensed under the gnu general public license version"),
+    ("gpl", "licensed under the gnu general public license"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu library general public license"),
     ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("lgpl", "licensed under the gnu lesser general public license"),
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("agpl", "licensed under the gnu affero general public license"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
-    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
+    ("mpl-1", "the contents of this file are subject to the mozilla public license version"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("cc0", "has waived all copyright and related or neighboring rights to"),
+    ("cc0", "creative commons cc0"),
+    ("cc0", "creative commons zero"),
+    ("cc-by", "creative commons attribution"),
+    ("cc-by-sa", "creative commons attribution sharealike"),
+    ("cc-by-sa", "creative commons attribution share alike"),
+    ("cc-by-nd", "creative commons attribution noderivatives"),
+    ("cc-by-nd", "creative commons attribution noderivs"),
+    ("cc-by-nc", "creative commons attribution noncommercial"),
+    ("cc-by-nc", "creative commons attribution non commercial"),
+    ("cc-by-nc-sa", "creative commons attribution noncommercial sharealike"),
+    ("cc-by-nc-sa", "creative commons attribution noncommercial share alike"),
+    ("cc-by-nc-sa", "creative commons attribution non commercial share alike"),
+    ("cc-by-nc-nd", "creative commons attribution noncommercial noderivatives"),
+    ("cc-by-nc-nd", "creative commons attribution noncommercial noderivs"),
 )
 
 # The shortest run of words that counts, the most words between runs of one span,
@@ -141,13 +167,15 @@ def _chained(runs: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int,
                 best = chain
         start, covered = (best[1], best[3]) if best else (first, 0)
         chains[notice].append([notice, start, first + n - 1, covered + n, place + n - 1])
-    for found in chains.values():
-        # Of chains that share words, the one that covers most.
-        taken = -1
-        for notice, first, last, covered, _ in sorted(found, key=lambda c: (c[1], -c[3], c[2])):
-            if first > taken and covered >= MIN_COVER * len(NOTICES[notice][1].split()):
-                taken = last
-                yield notice, first, last, covered
+    # Of chains that share words, the one that covers most, then the one whose notice is covered best.
+    size = [len(text.split()) for _, text in NOTICES]
+    whole = [c for found in chains.values() for c in found if c[3] >= MIN_COVER * size[c[0]]]
+    taken: list[tuple[int, int]] = []
+    for notice, first, last, covered, _ in sorted(whole, key=lambda c: (-c[3], size[c[0]], c[1], c[2], c[0])):
+        at = bisect(taken, (first, last))
+        if (at == 0 or taken[at - 1][1] < first) and (at == len(taken) or taken[at][0] > last):
+            taken.insert(at, (first, last))
+            yield notice, first, last, covered
 
 
 def _scan(words: list[int], offset: int) -> tuple[list[tuple], list[tuple]]:
@@ -205,7 +233,9 @@ def license_spans(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_words``, and two lists of ``label``, ``first``,
     ``last`` (words from 0) and ``cover``: ``phrases`` has every place of a
     phrase, ``notices`` the spans that cover enough of a notice. Words are
-    runs of letters and digits after lower-casing A-Z. A null text is empty.
+    runs of letters and digits after lower-casing A-Z. A null text is empty
+    and has no spans; repeated rows and null ids stay as they are, and an empty
+    table gives no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(_scanned, f"doc_id long, n_words long, phrases {SPANS}, notices {SPANS}")

@@ -16,7 +16,7 @@ from corpus_pipeline import drop_near_duplicates
 from plcgrid.llm.chat import chat_digests, format_chats, parse_chat
 from plcgrid.llm.components import components
 from plcgrid.llm.contamination import contamination, without_contaminated
-from plcgrid.llm.licenses import license_spans
+from plcgrid.llm.licenses import PHRASES, license_spans
 from plcgrid.llm.mixing import mixed, mixture, multipliers
 from plcgrid.llm.near_duplicates import BAND_ROWS, MAX_MISSES, band_count, min_agreement, near_duplicate_groups, without_near_duplicates
 from plcgrid.llm.page_text import heaviest_in_order, main_text, page_texts
@@ -201,6 +201,42 @@ def test_licence_places_and_altered_notices(spark):
     assert [[n.label for n in r.notices] for r in found] == [[], ["mit"], [], [], [], []]
 
 
+# Made-up sentences as files carry them, with the only label that each may get.
+LICENSED = {
+    "Licensed under a Creative Commons Attribution 3.0 Unported License.": "cc-by",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+    "a Creative Commons Attribution-NonCommercial-ShareAlike 2.5 Generic License": "cc-by-nc-sa",
+    "To the extent possible under law, Ann has waived all copyright and related or neighboring rights to Maps.": "cc0",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\")": "mpl-1",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": "agpl",
+    "a creative commons license": None,
+    "the general public likes free software": None,
+}
+
+
+def test_related_licences_are_told_apart(spark):
+    around = " filler words before and after it stand here "
+    texts = [*LICENSED, *[around + t + around for t in LICENSED], around.join(t for t in LICENSED)]
+    table = spark.createDataFrame([*enumerate(texts), (None, None)], "doc_id long, text string")
+    found = {r.doc_id: [n.label for n in sorted(r.notices, key=lambda n: n.first)] for r in license_spans(table).collect()}
+    alone = [[label] if label else [] for label in LICENSED.values()]
+    assert [found[i] for i in range(len(texts))] == [*alone, *alone, [label for label in LICENSED.values() if label]]
+    assert found[None] == [] and license_spans(table.limit(0)).count() == 0
+
+
+def test_phrases_equal_a_plain_search(spark):
+    rng = random.Random(8)
+    words = [w for phrase in PHRASES for w in phrase.split()] + ["other"]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 40)) + rng.choice([*PHRASES, ""]).split() * rng.randint(0, 3)) for _ in range(300)]
+    for r in license_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        said = texts[r.doc_id].split()
+        places = [(i, label) for phrase, label in PHRASES.items() for i in range(len(said)) if said[i : i + len(phrase.split())] == phrase.split()]
+        assert (r.n_words, sorted((p.first, p.label) for p in r.phrases)) == (len(said), sorted(places))
+
+
 @pytest.mark.parametrize("shards", [1, 7])
 def test_shards_hold_the_mixture(docs, shards):
     rows = interleaved_shards(docs, shards).collect()
