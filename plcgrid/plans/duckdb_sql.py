@@ -590,6 +590,89 @@ WHERE newest IS NULL OR round_ts + INTERVAL 5 SECOND > newest - INTERVAL 1 HOUR
 GROUP BY ALL
 """
 
+MACHINE_HEALTH_REPORT_SQL = _with(
+    f"""
+, {_VALUED}, {_BOUNDS},
+gaps AS (
+  SELECT plc_name, max(seconds) AS longest FROM (
+    SELECT plc_name, (epoch(round_ts) - epoch(lag(round_ts) OVER (PARTITION BY {_KEY} ORDER BY round_ts)))::BIGINT AS seconds
+    FROM buckets
+  ) GROUP BY ALL
+),
+scored AS (
+  SELECT *, avg(avg_value) OVER w AS series_mean, stddev_samp(avg_value) OVER w AS series_stddev
+  FROM valued WINDOW w AS (PARTITION BY {_KEY})
+),
+outliers AS (
+  SELECT plc_name, count(*) AS n FROM scored
+  WHERE series_stddev > 0 AND abs(avg_value - series_mean) > 3 * series_stddev GROUP BY ALL
+),
+controllers AS (
+  SELECT plc_name, count(*) AS series, max(last_bucket) AS last_time, sum(observed) AS observed, sum(ticks) AS ticks
+  FROM bounds WHERE plc_name IS NOT NULL GROUP BY ALL
+),
+owned AS (SELECT DISTINCT machine_type, plc_name FROM plc_mapping WHERE plc_name IS NOT NULL)
+SELECT m.machine_type, count(o.plc_name) AS controllers, count(o.plc_name) - count(c.plc_name) AS silent_controllers,
+       coalesce(sum(c.series), 0)::BIGINT AS series, max(c.last_time) AS last_time,
+       sum(c.observed)::DOUBLE / sum(c.ticks)::DOUBLE AS observed_share,
+       max(CASE WHEN c.plc_name IS NOT NULL THEN coalesce(g.longest, 0) END) AS longest_gap_seconds,
+       coalesce(sum(x.n), 0)::BIGINT AS outliers
+FROM (SELECT DISTINCT machine_type FROM machine_metadata WHERE machine_type IS NOT NULL) m
+LEFT JOIN owned o USING (machine_type) LEFT JOIN controllers c USING (plc_name)
+LEFT JOIN gaps g USING (plc_name) LEFT JOIN outliers x USING (plc_name)
+GROUP BY m.machine_type
+"""
+)
+
+
+def _loose(name: str) -> str:
+    return f"nullif(regexp_replace(lower(trim({name})), '(^|[^0-9])0+([0-9])', '\\1\\2', 'g'), '')"
+
+
+MAPPING_REPAIRS_SQL = _with(
+    f"""
+, {_BOUNDS},
+unmapped AS (
+  SELECT plc_name, sum(ticks)::BIGINT AS ticks FROM bounds
+  WHERE plc_name IS NOT NULL AND plc_name NOT IN (SELECT plc_name FROM dimension WHERE plc_name IS NOT NULL)
+  GROUP BY plc_name
+),
+found AS (
+  SELECT DISTINCT u.plc_name, p.plc_name AS mapped_plc_name, p.machine_type AS mapped_machine_type, m.machine_type, u.ticks
+  FROM unmapped u JOIN plc_mapping p ON {_loose('u.plc_name')} = {_loose('p.plc_name')}
+  JOIN machine_metadata m ON {_loose('p.machine_type')} = {_loose('m.machine_type')}
+)
+SELECT *, (SELECT count(DISTINCT {_loose('g.machine_type')}) FROM found g WHERE g.plc_name = f.plc_name) AS machines
+FROM found f
+"""
+)
+
+ALIKE_SENSORS_SQL = _with(
+    f"""
+, shapes AS (
+  SELECT {_KEY}, date_trunc('hour', t.tick) AS hour_ts, list({_round2('t.raw')} ORDER BY t.tick) AS shape
+  FROM ticks t
+  GROUP BY ALL
+  HAVING count(*) = 60 AND min({_round2('t.raw')}) < max({_round2('t.raw')})
+),
+seen AS (SELECT {_KEY}, date_trunc('hour', round_ts) AS hour_ts FROM buckets GROUP BY ALL HAVING count(*) >= 30),
+full_hours AS (
+  SELECT row_number() OVER (ORDER BY {", ".join(f"s.{c} NULLS FIRST" for c in _KEY.split(", "))}) AS place, s.*
+  FROM shapes s JOIN seen b ON s.hour_ts = b.hour_ts AND {" AND ".join(f"s.{c} IS NOT DISTINCT FROM b.{c}" for c in _KEY.split(", "))}
+),
+pairs AS (
+  SELECT {", ".join(f"{s}.{c} AS {c}_{s}" for s in "ab" for c in _KEY.split(", "))}, a.hour_ts, a.place AS one, b.place AS other,
+         unnest(a.shape) AS x, unnest(b.shape) AS y
+  FROM full_hours a JOIN full_hours b ON a.hour_ts = b.hour_ts AND a.place < b.place
+   AND (a.site_name IS DISTINCT FROM b.site_name OR a.plc_name IS DISTINCT FROM b.plc_name)
+)
+SELECT * EXCLUDE (one, other)
+FROM (SELECT * EXCLUDE (x, y), corr(x, y) AS correlation FROM pairs GROUP BY ALL)
+WHERE correlation >= 0.95
+""",
+    step=60,
+)
+
 # Query name -> SQL statement.
 STATEMENTS = {
     "enriched_sensor_series": ENRICHED_SENSOR_SERIES_SQL,
@@ -641,4 +724,5 @@ STATEMENTS = {
     "state_at_reading": STATE_AT_READING_SQL,
     "alarm_sequences": ALARM_SEQUENCES_SQL,
     "series_restatement": SERIES_RESTATEMENT_SQL,
+    "mapping_repairs": MAPPING_REPAIRS_SQL,
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plcgrid.operators import activity, condition, enrich, landings, quality, readings, reports, resample, shapes
+from plcgrid.operators import activity, alike, condition, enrich, landings, machines, quality, readings, reports, resample, shapes
 from plcgrid.plans.pipeline import resample_readings, sensor_pipeline, series_buckets, valued_buckets
 from plcgrid.session import use_utc
 from plcgrid.sources.csv import read_parquet_table
@@ -197,6 +197,12 @@ def unmapped_controllers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.unmapped_controllers(_buckets(spark, folder), _dimension(spark, folder))
 
 
+def mapping_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Machines that fit controllers without one, once spelling is ignored."""
+    metadata, mapping = _tables(spark, folder, "machine_metadata", "plc_mapping")
+    return machines.mapping_repairs(unmapped_controllers(spark, folder), metadata, mapping)
+
+
 # --- series reports ----------------------------------------------------------
 
 
@@ -286,6 +292,11 @@ def chart_points(spark: SparkSession, folder: str) -> DataFrame:
     return shapes.chart_points(_buckets(spark, folder))
 
 
+def alike_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors on different controllers whose values rose and fell alike during an hour."""
+    return alike.alike_sensors(_buckets(spark, folder, 60))
+
+
 # --- activity ------------------------------------------------------------------------
 
 
