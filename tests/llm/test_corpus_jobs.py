@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import drop_near_duplicates
 from plcgrid.llm.chat import chat_digests, format_chats, parse_chat
 from plcgrid.llm.components import components
@@ -403,3 +404,33 @@ def test_an_error_page_does_not_spoil_what_its_host_teaches(spark):
     rows = [(10 * h + i, f"http://h{h}.example/{i}", story(h, i) if i else f"<body><p>Error {h}") for h in range(20) for i in range(7)]
     found = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found if r.page_id % 10} == {10 * h + i: f"Story {i} of {h}\nWhat happened in {i * 7 + h}" for h in range(20) for i in range(1, 7)}
+
+
+def test_stages_drop_what_they_should_and_keep_the_rest(spark, scratch_dir):
+    rng = random.Random(12)
+    say = lambda n: " ".join(rng.choice(VOCABULARY) + rng.choice("abcdefgh") for _ in range(n))
+    item = say(30)
+    clean = [say(60) for _ in range(150)]
+    # Made-up words stand for insults.
+    toxic = [say(40) + " grobnik schuftling" for _ in range(60)]
+    texts = [*clean, *toxic, clean[0], clean[1] + " end", item, None, ""]
+    rows = [(i, t, "en", None if i % 5 == 0 else "s", i) for i, t in enumerate(texts)]
+    tables = {
+        "documents": spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, slot int"),
+        "labels": spark.createDataFrame([(i, int(t in toxic)) for i, t in enumerate(texts)], "doc_id long, toxic int"),
+        "benchmark": spark.createDataFrame([(1, item), (2, None)], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch_dir}/{name}.parquet")
+    docs, left = tables["documents"], {}
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, scratch_dir)
+        assert docs.columns == tables["documents"].columns
+        left[name] = {r.doc_id for r in docs.collect()}
+    all_ids = set(range(len(texts)))
+    assert left["toxicity"] == all_ids - set(range(150, 210))
+    assert len(left["near duplicates"]) == len(left["toxicity"]) - 2
+    assert left["near duplicates"] - left["decontamination"] == {212}
+    shards = corpus_pipeline.run(spark, scratch_dir)
+    sizes = Counter(r.shard for r in shards.collect())
+    assert {r.doc_id for r in shards.collect()} <= left["decontamination"] and max(sizes.values()) - min(sizes.values()) <= 1
