@@ -2,6 +2,12 @@
 
 Each stage's result is written to the shared folder as Parquet and read again
 as the next one's documents, so a lost executor never costs more than a stage.
+
+All stages treat odd rows alike. A null text counts as an empty one, which is
+neither toxic, nor a near duplicate, nor contaminated. Rows with null ids,
+languages or sources are treated like others, extra columns pass through, and
+an empty table gives an empty result. Mixing may take any row up to three times
+or not at all.
 """
 
 from __future__ import annotations
