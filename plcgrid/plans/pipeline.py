@@ -175,7 +175,8 @@ def write_descriptor(df: DataFrame, spec: Mapping[str, Any]) -> str:
     """Write ``df`` as a descriptor says; returns the destination path.
 
     A stream is appended until all files present have been read. It needs the
-    setting ``checkpointLocation``, and the next call continues from there.
+    setting ``checkpointLocation``, and the next call continues from there. Its
+    folder can't be named after the write time, as each call would fill another.
     """
     from plcgrid.sinks.csv import resolve_destination, write_csv
     from plcgrid.streaming.files import run_to_end, stream_file_sink
@@ -184,6 +185,8 @@ def write_descriptor(df: DataFrame, spec: Mapping[str, Any]) -> str:
     checkpoint = options.pop("checkpointLocation", None)
     if df.isStreaming and (not checkpoint or spec.get("mode", "append") != "append"):
         raise ValueError("a stream needs the setting 'checkpointLocation' and can only be appended")
+    if df.isStreaming and spec.get("withTimestamp") and not spec.get("name"):
+        raise ValueError("a stream goes on in the same folder: give it a name instead of the write time")
     destination = resolve_destination(spec["path"], spec.get("name"), bool(spec.get("withTimestamp")))
     if df.isStreaming:
         run_to_end(stream_file_sink(df.coalesce(1) if spec.get("coalesce") else df, destination, checkpoint, **options))

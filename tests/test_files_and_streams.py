@@ -230,6 +230,8 @@ def test_descriptors_of_a_stream(spark, scratch_dir):
     for wrong in ({**landed, "mode": "overwrite"}, {"path": out, "settings": {"format": "csv"}}):
         with pytest.raises(ValueError, match="checkpointLocation"):
             write_descriptor(stream, wrong)
+    with pytest.raises(ValueError, match="write time"):
+        write_descriptor(stream, {**landed, "withTimestamp": True})
     with pytest.raises(ValueError, match="land the stream first"):
         configured_job(spark, {"data": arriving, "metadata": landed, "mapping": landed, "output": landed})
 
