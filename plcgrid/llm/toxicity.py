@@ -22,8 +22,10 @@ from plcgrid.llm.words import ALNUM, Block, blocks, cut, mix
 
 BITS = 18
 
-# Most labelled rows that a model is trained on, and passes over them.
+# Most labelled rows that a model is trained on, most features in them together
+# (4 bytes each, held by one task), and passes over them.
 MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_FEATURES = 100_000_000
 EPOCHS = 8
 
 # Per-coordinate learning rate ALPHA / (BETA + sqrt(sum of squared gradients)), and the penalties.
@@ -81,9 +83,18 @@ def _ftrl(rows: list[tuple[np.ndarray, float]]) -> np.ndarray:
     return weights(slice(None))
 
 
-def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = [(x, y) for b in batches for x, y in zip((x.values.to_numpy() for x in b["features"]), b["label"].to_pylist(), strict=True)]
-    weights = _ftrl(rows)
+def _training_rows(batches: Iterator[pa.RecordBatch], max_features: int) -> Iterator[tuple[np.ndarray, float]]:
+    """Features and label of each row, up to the first row that would take them beyond ``max_features``."""
+    for batch in batches:
+        for features, label in zip(batch["features"], batch["label"].to_pylist(), strict=True):
+            max_features -= len(features)
+            if max_features < 0:
+                return
+            yield features.values.to_numpy().copy(), label
+
+
+def _trained(batches: Iterator[pa.RecordBatch], max_features: int) -> Iterator[pa.RecordBatch]:
+    weights = _ftrl(list(_training_rows(batches, max_features)))
     used = np.flatnonzero(weights)
     yield pa.record_batch([pa.array(used), pa.array(weights[used])], ["feature", "weight"])
 
@@ -93,12 +104,13 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Model:
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_features: int = MAX_TRAINING_FEATURES) -> Model:
     """A model of the column ``toxic`` (0 or 1) of ``labels``, from the texts of ``docs`` with the same ``doc_id``.
 
     Documents that are held out aren't used, nor are null ids and labels. An
     id labelled both ways counts as toxic. Of more than ``max_rows`` labelled
-    ids, about that many are chosen by hash, the same ones in every run.
+    ids, about that many are chosen by hash, the same ones in every run. Rows are
+    learned in the order of a hash, until they hold ``max_features`` together.
     Without any the model scores 0.5.
     """
     known = labels.where("toxic in (0, 1)").where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").cast("double").alias("label"))
@@ -108,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
     rows = texts.select("text", "label", F.xxhash64("text", "label").alias("rank"))
     features = saved(rows.mapInArrow(_feature_rows, "rank long, label double, features array<int>"), "features")
-    weights = features.coalesce(1).sortWithinPartitions("rank").mapInArrow(_trained, "feature long, weight double").collect()
+    weights = features.coalesce(1).sortWithinPartitions("rank").mapInArrow(lambda batches: _trained(batches, max_features), "feature long, weight double").collect()
     bias = sum(x.weight for x in weights if x.feature == 1 << BITS)
     kept = sorted((x.feature, x.weight) for x in weights if x.feature < 1 << BITS)
     return Model(bias, np.array([x for x, _ in kept], np.int64), np.array([w for _, w in kept], np.float64))

@@ -163,6 +163,8 @@ def test_toxicity_learns_and_spares_clean_texts(spark):
     assert all((found[i] >= 0.5) == bool(toxic) for i, _, toxic in rows) and 0 <= found[None] < 0.5
     assert without_toxic(table, model).count() == 451
     assert toxicity_scores(table.limit(0), model).count() == 0
+    limited = [train(table.drop("toxic"), table.select("doc_id", "toxic"), max_features=n) for n in (0, 1000)]
+    assert limited[0].bias == 0 != limited[1].bias and len(limited[1].features) < len(model.features)
 
 
 def test_contamination_equals_plain_search(spark, docs):
