@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plcgrid.operators import activity, alike, condition, enrich, landings, machines, quality, readings, reports, resample, shapes
+from plcgrid.operators import activity, alike, condition, enrich, forecast, landings, machines, quality, readings, reports, resample, shapes
 from plcgrid.plans.pipeline import resample_readings, sensor_pipeline, series_buckets, valued_buckets
 from plcgrid.session import use_utc
 from plcgrid.sources.csv import read_parquet_table
@@ -297,6 +297,11 @@ def alike_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return alike.alike_sensors(_buckets(spark, folder, 60))
 
 
+def sensor_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The next ten minutes of every sensor, learned from its minute means."""
+    return forecast.sensor_forecast(valued_buckets(_raw(spark, folder), 60))
+
+
 # --- activity ------------------------------------------------------------------------
 
 
