@@ -89,7 +89,8 @@ def merged_tag_series(tag_sums: DataFrame) -> DataFrame:
 def duplicate_readings(raw: DataFrame) -> DataFrame:
     """Whole rows delivered two or more times, with their number of copies."""
     return (
-        raw.groupBy("name", "time", "value")
+        raw.repartition("name", "time", "value")
+        .groupBy("name", "time", "value")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
@@ -99,6 +100,7 @@ def corrected_readings(raw: DataFrame) -> DataFrame:
     """Tag and time pairs delivered with two or more distinct non-null values."""
     per_value = (
         raw.where(F.col("name").isNotNull() & F.col("time").isNotNull())
+        .repartition("name", "time")
         .groupBy("name", "time", "value")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
