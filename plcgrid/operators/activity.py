@@ -50,25 +50,28 @@ def state_at_reading(raw: DataFrame) -> DataFrame:
     a row of its own, so a cell is complete in itself.
     """
     where = ("site_name", "plc_name")
-    kept = kept_readings(raw, "drop").withColumn("cell", floor_time("reading_date", STATE_CELL))
+    analog = tuple(t for t in INPUT_TYPES if t != "D1")
+    inputs, readings = (
+        kept_readings(raw, "drop", types=types).withColumn("cell", floor_time("reading_date", STATE_CELL))
+        for types in (("D1",), analog)
+    )
     named = F.col("site_name").isNotNull() & F.col("plc_name").isNotNull()
     state = F.struct("reading_date", "sub_system_name", "reading_attribute", "value_int")
-    digital = F.col("reading_type") == "D1"
     states = (
-        kept.where(digital & named & F.col("value_int").isNotNull())
+        inputs.where(named & F.col("value_int").isNotNull())
         .groupBy(*where, "cell", "reading_date")
         .agg(F.max(state).alias("state"))
     )
 
     in_time = Window.partitionBy(*where).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     newest = states.select(*where, "cell", "state").unionByName(
-        kept.where(~digital & named).select(*where, "cell").distinct(), allowMissingColumns=True
+        readings.where(named).select(*where, "cell").distinct(), allowMissingColumns=True
     )
     newest = newest.groupBy(*where, "cell").agg(F.max("state").alias("state")).withColumn("state", F.max("state").over(in_time))
     carried = newest.where("state IS NOT NULL").withColumn("reading_date", F.col("cell"))
 
     columns = (*KEY, "reading_date", "value")
-    rows = kept.where(~digital).select(*columns, "cell", F.lit(True).alias("_reading"))
+    rows = readings.select(*columns, "cell", F.lit(True).alias("_reading"))
     rows = rows.unionByName(states.unionByName(carried), allowMissingColumns=True)
     so_far = Window.partitionBy(*where, "cell").orderBy("reading_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumn("state", F.max("state").over(so_far)).where("_reading").select(
