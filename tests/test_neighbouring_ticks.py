@@ -1,10 +1,12 @@
-"""Where the ticks of a series are generated."""
+"""Where the ticks of a series are generated, and how a single file is compressed."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from plcgrid.operators.resample import expand_segments
+from plcgrid.plans.sink_jobs import SINGLE_FILE_OPTIONS
+from plcgrid.sinks.csv import sink_single_file
 
 
 def test_neighbouring_ticks_are_generated_by_one_task_in_order(spark):
@@ -13,3 +15,15 @@ def test_neighbouring_ticks_are_generated_by_one_task_in_order(spark):
     found = expand_segments(rows, keys=("k",)).select("t1", F.spark_partition_id().alias("task")).collect()
     assert len({r.task for r in found}) == 1
     assert [r.t1 for r in found] == sorted(r.t1 for r in found) and len(found) == 1000
+
+
+def test_a_single_file_is_compressed_for_speed(spark, scratch_dir):
+    rows = spark.range(0, 50_000, 1, 4).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    size = {}
+    for name, options in (("fast", SINGLE_FILE_OPTIONS), ("small", {**SINGLE_FILE_OPTIONS, "zlib.compress.level": "BEST_COMPRESSION"})):
+        path = sink_single_file(rows, f"{scratch_dir}/{name}", **options)
+        files = spark.read.format("binaryFile").load(f"{path}/*.gz").select("length").collect()
+        assert len(files) == 1
+        size[name] = files[0].length
+        assert spark.read.option("header", "true").csv(path).exceptAll(rows).isEmpty()
+    assert size["fast"] > size["small"]
